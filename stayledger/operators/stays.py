@@ -13,7 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.stay import billable_days, extra_day_charged
-from stayledger.functions.timezones import default_checkin_at, default_checkout_at
+from stayledger.functions.timezones import (
+    default_checkin_at,
+    default_checkout_at,
+    local_text_to_utc_text,
+)
 
 
 def distinct_lines(folio_line: DataFrame) -> DataFrame:
@@ -142,3 +146,14 @@ def default_checkout(hotel: DataFrame, now: Column) -> DataFrame:
     """Checkout time each hotel would propose at ``now``."""
     return hotel.select("hotel_id", "tz",
                         default_checkout_at(now, F.col("tz")).alias("default_checkout"))
+
+
+def local_to_utc(rows: DataFrame, src: str = "src", tz: str = "tz",
+                 keep_unparsable: bool = True) -> DataFrame:
+    """Add ``utc_text``: local wall-clock text of zone ``tz`` written in UTC.
+
+    No shift for a NULL or unknown zone; unparsable text is kept as it is
+    (or NULL when ``keep_unparsable`` is false).
+    """
+    return rows.withColumn(
+        "utc_text", local_text_to_utc_text(F.col(src), F.col(tz), keep_unparsable))

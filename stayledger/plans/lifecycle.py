@@ -113,3 +113,21 @@ UNION ALL
 SELECT 'vehicle', v.vehicle_id, count(i.invoice_id), count(i.invoice_id) = 0
 FROM vehicle v LEFT JOIN invoice i ON i.vehicle_id = v.vehicle_id GROUP BY v.vehicle_id
 """
+
+
+def duplicate_folios_run(spark: SparkSession, data_dir: str, id_map: DataFrame,
+                         run_dir: str | None = None) -> DataFrame:
+    """Copy the folios of ``id_map`` (folio_id -> unused new_folio_id) as drafts.
+
+    Writes the copies and the new ``folio`` snapshot (the current folios plus
+    the copies appended); source folios are unchanged. Returns the copies.
+    """
+    t = Tables(spark, data_dir)
+    run = run_dir or new_run_dir(spark, "duplicate_folios")
+    write_snapshot(ops.duplicate_folios(t.folio, id_map), run, "copies")
+    copies = read_snapshot(spark, run, "copies")
+    write_snapshot(t.folio.unionByName(copies.drop("source_folio_id")), run, "folio")
+    return copies.select(
+        "folio_id", "source_folio_id", "partner_id", "hotel_id", "checkin_date",
+        "checkout_date", "notes", "companion_ids", "state", "amount_untaxed", "amount_tax",
+        "name")

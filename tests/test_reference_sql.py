@@ -22,6 +22,8 @@ MODULES = [
     "stayledger.plans.lifecycle",
     "stayledger.plans.reports",
     "stayledger.plans.analytics",
+    "stayledger.plans.runs",
+    "stayledger.streaming.jobs",
 ]
 
 
