@@ -289,30 +289,72 @@ REFERENCES = (
 )
 
 
-def reference_checks(tables) -> list[tuple[str, DataFrame]]:
-    """Per reference: (relation, rows with the column set, flagged ``_orphan``).
+def references(tables) -> DataFrame:
+    """Every set reference of every table: ``relation, target, ref, row_key``.
 
-    Target keys are unique, so the left join neither drops nor repeats rows.
+    ``row_key`` is the referring row's own first column. One slim table for all
+    relations, so every reference is checked by a single join.
     """
-    out = []
-    for table, col, target, key in REFERENCES:
+    parts = []
+    for table, col, target, _ in REFERENCES:
         src = getattr(tables, table)
-        keys = getattr(tables, target).select(F.col(key).alias(col)).withColumn(
-            "_found", F.lit(True))
-        flagged = src.where(F.col(col).isNotNull()).join(keys, col, "left").withColumn(
-            "_orphan", F.col("_found").isNull()).drop("_found")
-        out.append((f"{table}.{col}", flagged))
-    return out
+        parts.append(src.where(F.col(col).isNotNull()).select(
+            F.lit(f"{table}.{col}").alias("relation"), F.lit(target).alias("target"),
+            F.col(col).cast("long").alias("ref"),
+            F.col(src.columns[0]).cast("long").alias("row_key")))
+    return _union(parts)
+
+
+def target_keys(tables) -> DataFrame:
+    """``target, ref`` for every key of every referenced table (keys are unique)."""
+    seen, parts = set(), []
+    for _, _, target, key in REFERENCES:
+        if target not in seen:
+            seen.add(target)
+            parts.append(getattr(tables, target).select(
+                F.lit(target).alias("target"), F.col(key).cast("long").alias("ref")))
+    return _union(parts)
+
+
+def flag_references(tables) -> DataFrame:
+    """References with ``orphan`` set when the key matches no row of the target."""
+    found = target_keys(tables).withColumn("_found", F.lit(True))
+    return references(tables).join(found, ["target", "ref"], "left").select(
+        "relation", "ref", "row_key", F.col("_found").isNull().alias("orphan"))
 
 
-def integrity_report(tables) -> DataFrame:
+def integrity_report(flagged: DataFrame) -> DataFrame:
     """One row per reference: rows with the column set and those pointing nowhere."""
-    parts = [
-        flagged.agg(F.count(F.lit(1)).alias("set_rows"),
-                    F.count_if(F.col("_orphan")).alias("orphans"))
-        .select(F.lit(relation).alias("relation"), "set_rows", "orphans")
-        for relation, flagged in reference_checks(tables)
-    ]
+    spark = flagged.sparkSession
+    names = spark.createDataFrame([(f"{t}.{c}",) for t, c, _, _ in REFERENCES],
+                                  "relation string")
+    counts = flagged.groupBy("relation").agg(F.count(F.lit(1)).alias("set_rows"),
+                                             F.count_if(F.col("orphan")).alias("orphans"))
+    return F.broadcast(names).join(counts, "relation", "left").select(
+        "relation", F.coalesce("set_rows", F.lit(0)).cast("long").alias("set_rows"),
+        F.coalesce("orphans", F.lit(0)).cast("long").alias("orphans"))
+
+
+def orphan_rows(tables, orphan_keys: DataFrame) -> DataFrame:
+    """Full referring rows (as JSON) of the orphan references in ``orphan_keys``.
+
+    ``orphan_keys``: ``relation, row_key`` of orphans, typically a small table.
+    """
+    parts = []
+    for table, col, _, _ in REFERENCES:
+        src = getattr(tables, table)
+        relation = f"{table}.{col}"
+        keys = orphan_keys.where(F.col("relation") == relation).select(
+            F.col("row_key").alias("_rk")).distinct()
+        rows = src.where(F.col(col).isNotNull()).join(
+            keys, F.col(src.columns[0]).cast("long") == F.col("_rk"), "left_semi")
+        parts.append(rows.select(F.lit(relation).alias("relation"),
+                                 F.col(src.columns[0]).cast("long").alias("row_key"),
+                                 F.to_json(F.struct(*src.columns)).alias("row")))
+    return _union(parts)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

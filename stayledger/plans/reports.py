@@ -98,16 +98,20 @@ def format_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count dangling references; write the report and each relation's orphan rows.
+    """Count dangling references; write the report and the orphan rows to quarantine.
 
-    Orphans go to ``quarantine/<table>.<column>`` of a fresh run folder.
+    Every reference of every table is checked in one join. The orphan
+    references are written to ``quarantine/keys`` and the full orphan rows (as
+    JSON) to ``quarantine/rows``, both partitioned by relation.
     """
     t = Tables(spark, data_dir)
     run = new_run_dir(spark, "data_integrity_report")
-    for relation, flagged in ops.reference_checks(t):
-        write_snapshot(flagged.where(F.col("_orphan")).drop("_orphan"), run,
-                       f"quarantine/{relation}")
-    write_snapshot(ops.integrity_report(t), run, "report")
+    flagged = ops.flag_references(t)
+    write_snapshot(flagged.where(F.col("orphan")).drop("orphan"), run, "quarantine/keys")
+    keys = read_snapshot(spark, run, "quarantine/keys")
+    ops.orphan_rows(t, keys).write.mode("errorifexists").partitionBy("relation").parquet(
+        f"{run}/quarantine/rows")
+    write_snapshot(ops.integrity_report(flagged), run, "report")
     return read_snapshot(spark, run, "report")
 
 
