@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.operators.billing import with_balance
 from stayledger.operators.events import valid_events
 from stayledger.operators.intervals import previous_in_order
 from stayledger.session import work_dir
@@ -61,6 +62,47 @@ def draft_payments(folio: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
+def _chosen(df: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """``df`` left-joined to the distinct keys of ``ids``, and a flag for membership."""
+    marks = ids.select(key).distinct().withColumn("_chosen", F.lit(True))
+    return df.join(marks, key, "left"), F.coalesce(F.col("_chosen"), F.lit(False))
+
+
+def _replace(df: DataFrame, columns: list[str], new: dict[str, Column]) -> DataFrame:
+    return df.select(*[new[c].alias(c) if c in new else F.col(c) for c in columns])
+
+
+def mark_registration_sent(folio: DataFrame, ids: DataFrame) -> DataFrame:
+    """New folio snapshot: draft folios in ``ids`` become ``sent``; others keep their state."""
+    j, chosen = _chosen(folio, ids, "folio_id")
+    sent = chosen & (F.col("state") == "draft")
+    return _replace(j, folio.columns,
+                    {"state": F.when(sent, F.lit("sent")).otherwise(F.col("state"))})
+
+
+def post_payments(payment: DataFrame, ids: DataFrame) -> DataFrame:
+    """New payment snapshot: drafts in ``ids`` become ``posted``. Idempotent."""
+    j, chosen = _chosen(payment, ids, "payment_id")
+    post = chosen & (F.col("state") == "draft")
+    return _replace(j, payment.columns,
+                    {"state": F.when(post, F.lit("posted")).otherwise(F.col("state"))})
+
+
+def settlement_due(folio: DataFrame, payment: DataFrame, ids: DataFrame) -> DataFrame:
+    """Proposed inbound payments from the guest for folios in ``ids`` whose balance is above 0."""
+    f = folio.join(ids.select("folio_id").distinct(), "folio_id", "left_semi").select(
+        "folio_id", "partner_id", "amount_untaxed", "amount_tax")
+    return with_balance(f, payment).where(F.col("amount_balance") > 0).select(
+        "folio_id", "partner_id", F.lit("inbound").alias("payment_type"),
+        F.col("amount_balance").alias("amount"), F.lit("draft").alias("state"))
+
+
+def adult_count(folio: DataFrame) -> DataFrame:
+    """Adults of each folio: the guest plus every distinct companion, whatever their age."""
+    n = F.coalesce(F.size(F.array_distinct("companion_ids")), F.lit(0))
+    return folio.select("folio_id", (F.lit(1) + n).cast("int").alias("adults"))
+
+
 def duplicate_folios(folio: DataFrame, id_map: DataFrame) -> DataFrame:
     """Draft copies of folios: same guest, hotel, dates, notes and companions.
 

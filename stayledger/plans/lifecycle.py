@@ -131,3 +131,34 @@ def duplicate_folios_run(spark: SparkSession, data_dir: str, id_map: DataFrame,
         "folio_id", "source_folio_id", "partner_id", "hotel_id", "checkin_date",
         "checkout_date", "notes", "companion_ids", "state", "amount_untaxed", "amount_tax",
         "name")
+
+
+def settlement_due(spark: SparkSession, data_dir: str,
+                   ids: DataFrame | None = None) -> DataFrame:
+    """Inbound payments to propose to the guests of folios (every folio by default)
+    whose balance is above 0."""
+    t = Tables(spark, data_dir)
+    ids = t.folio.select("folio_id") if ids is None else ids
+    return ops.settlement_due(t.folio, t.payment, ids)
+
+
+SETTLEMENT_DUE_SQL = """
+WITH p AS (SELECT folio_id, sum(amount) AS s FROM payment WHERE folio_id IS NOT NULL
+           GROUP BY folio_id),
+b AS (SELECT f.folio_id, f.partner_id,
+             CAST(f.amount_untaxed + f.amount_tax - coalesce(p.s, 0) AS DECIMAL(18,2)) AS bal
+      FROM folio f LEFT JOIN p USING (folio_id))
+SELECT folio_id, partner_id, 'inbound' AS payment_type, bal AS amount, 'draft' AS state
+FROM b WHERE bal > 0
+"""
+
+
+def adult_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adults of every folio: the guest plus each distinct companion."""
+    return ops.adult_count(Tables(spark, data_dir).folio)
+
+
+ADULT_COUNT_SQL = """
+SELECT folio_id, CAST(1 + coalesce(len(list_distinct(companion_ids)), 0) AS INTEGER) AS adults
+FROM folio
+"""

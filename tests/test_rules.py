@@ -207,3 +207,51 @@ def test_advance_room_status_cycle(spark):
     got = {r.room_id: r.status for r in rooms.advance_room_status(room, ids).collect()}
     assert got == {1: "occupied", 2: "occupied", 3: "available", 4: "available", 5: "odd",
                    6: "available"}
+
+
+def test_settlement_due_proposes_positive_balances(spark):
+    folios = [(i, f"F{i}", 7 if i != 3 else None, Decimal("100.00"), Decimal("19.00"))
+              for i in range(1, 6)]
+    folio = spark.createDataFrame(folios, "folio_id long, name string, partner_id long, "
+                                          "amount_untaxed decimal(18,2), amount_tax decimal(18,2)")
+    payment = spark.createDataFrame([
+        (1, 2, Decimal("50.00")), (2, 2, Decimal("20.00")), (3, 4, Decimal("119.00")),
+        (4, 5, Decimal("150.00"))], "payment_id long, folio_id long, amount decimal(18,2)")
+    ids = spark.createDataFrame([(i,) for i in range(1, 6)], "folio_id long")
+    got = {r.folio_id: r.amount for r in lifecycle.settlement_due(folio, payment, ids).collect()}
+    assert got == {1: Decimal("119.00"), 2: Decimal("49.00"), 3: Decimal("119.00")}
+
+
+def test_post_payments_is_idempotent_and_registration_marks_drafts(spark):
+    payment = spark.createDataFrame([(1, "draft"), (2, "posted"), (3, "draft"), (4, None)],
+                                    "payment_id long, state string")
+    ids = spark.createDataFrame([(1,), (2,), (4,), (1,)], "payment_id long")
+    once = lifecycle.post_payments(payment, ids)
+    got = {r.payment_id: r.state for r in once.collect()}
+    assert got == {1: "posted", 2: "posted", 3: "draft", 4: None}
+    assert {r.payment_id: r.state for r in lifecycle.post_payments(once, ids).collect()} == got
+    folio = spark.createDataFrame([(1, "draft"), (2, "sale"), (3, "draft")],
+                                  "folio_id long, state string")
+    fids = spark.createDataFrame([(1,), (2,)], "folio_id long")
+    sent = {r.folio_id: r.state for r in lifecycle.mark_registration_sent(folio, fids).collect()}
+    assert sent == {1: "sent", 2: "sale", 3: "draft"}
+
+
+def test_adult_count(spark):
+    folio = spark.createDataFrame([(1, []), (2, [5, 6]), (3, [5, 5]), (4, None)],
+                                  "folio_id long, companion_ids array<long>")
+    got = {r.folio_id: r.adults for r in lifecycle.adult_count(folio).collect()}
+    assert got == {1: 1, 2: 3, 3: 2, 4: 1}
+
+
+def test_resolve_external_ids(spark):
+    from stayledger.sources.csv_files import resolve_external_ids
+
+    items = spark.createDataFrame([("a", "mod.cat_food"), ("b", ""), ("c", "mod.missing"),
+                                   ("d", None)], "name string, `categ_id/id` string")
+    id_map = spark.createDataFrame([("mod.cat_food", 10)], "external_id string, key long")
+    resolved, unresolved = resolve_external_ids(items, id_map, ["categ_id/id"])
+    got = {r.name: r["categ_id/id"] for r in resolved.collect()}
+    assert got == {"a": 10, "b": None, "c": None, "d": None}
+    assert [(r.column, r.external_id) for r in unresolved.collect()] == [
+        ("categ_id/id", "mod.missing")]
