@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.stay import elapsed_seconds
-from stayledger.operators.availability import live_bookings
 from stayledger.operators.stays import distinct_lines
 
 CLOSED = ("done", "cancel")
@@ -30,7 +29,7 @@ OPEN = ("draft", "sent", "sale")
 NUMERIC = [
     "stay_hours", "lead_rooms", "room_lines", "service_lines", "log_line_total", "companions",
     "bookings", "blank_bookings", "guest_other_folios", "guest_other_cancel_rate",
-    "notes_len", "checkin_month", "checkin_dow",
+    "notes_len", "checkin_month", "checkin_dow", "guest_known",
 ]
 CATEGORICAL = ["hotel_key", "currency_key"]
 
@@ -76,6 +75,7 @@ def folio_features(folio: DataFrame, folio_line: DataFrame, booking: DataFrame,
         F.coalesce(F.length("notes"), F.lit(0)).cast("double").alias("notes_len"),
         F.coalesce(F.month("checkin_date"), F.lit(0)).cast("double").alias("checkin_month"),
         F.coalesce(F.dayofweek("checkin_date"), F.lit(0)).cast("double").alias("checkin_dow"),
+        F.coalesce("_known", F.lit(0.0)).alias("guest_known"),
         F.coalesce(F.col("hotel_id").cast("string"), F.lit("none")).alias("hotel_key"),
         F.coalesce(F.col("currency"), F.lit("none")).alias("currency_key"),
     )
@@ -88,7 +88,7 @@ def _pipeline(reg: float) -> Pipeline:
                         outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=NUMERIC + [f"{c}_v" for c in CATEGORICAL],
                           outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, tol=1e-5,
                             regParam=reg, elasticNetParam=0.0, standardization=True)
     return Pipeline(stages=[*idx, ohe, vec, lr])
 

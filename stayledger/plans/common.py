@@ -18,7 +18,7 @@ def now_col(now: dt.datetime | None = None) -> Column:
 
 
 def billable_days_sql(cin: str, cout: str, hours: str) -> str:
-    """The billable-days rule as a DuckDB expression, for reference queries."""
+    """The billable-days rule as a DuckDB expression, for SQL statements of results."""
     d = f"CAST(floor((epoch_us({cout}) - epoch_us({cin})) / 1000000.0) AS BIGINT)"
     r = f"((({d}) % 86400 + 86400) % 86400)"
     q = f"CAST((({d}) - {r}) / 86400 AS BIGINT)"

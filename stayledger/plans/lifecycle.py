@@ -11,7 +11,7 @@ from stayledger.sources.snapshots import read_snapshot, write_snapshot
 from stayledger.sources.tables import Tables
 from pyspark.sql import functions as F
 
-# Valid front-desk events, one row per event_id, in SQL (for reference queries).
+# Valid front-desk events, one row per event_id, in SQL (for statements of results).
 VALID_EVENTS_SQL = """
 SELECT * EXCLUDE (kind, k), k AS kind FROM (
   SELECT DISTINCT ON (event_id) *, lower(trim(kind)) AS k FROM desk_event) e

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayledger.operators import models as ops
 from stayledger.session import new_run_dir
@@ -14,8 +15,8 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str,
                             run_dir: str | None = None) -> DataFrame:
     """Train on closed folios, measure held-out AUC, score every open folio.
 
-    Writes the fitted model, a one-row ``metrics`` table (held-out AUC and
-    split sizes) and the ``scores`` table; returns the scores.
+    Writes the fitted model, a ``metrics`` table (rows per split, with the
+    held-out AUC) and the ``scores`` table; returns the scores.
     """
     t = Tables(spark, data_dir)
     run = run_dir or new_run_dir(spark, "cancellation_risk_model")
@@ -26,9 +27,9 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str,
     model = ops.fit(train)
     model.write().save(f"{run}/model")
     auc = ops.area_under_roc(model, test)
-    metrics = spark.createDataFrame(
-        [(auc, train.count(), test.count())],
-        "held_out_auc double, train_rows long, test_rows long")
+    sizes = train.select(F.lit("train").alias("split")).unionByName(
+        test.select(F.lit("test").alias("split"))).groupBy("split").count()
+    metrics = sizes.withColumn("held_out_auc", F.lit(auc))
     write_snapshot(metrics, run, "metrics")
     write_snapshot(ops.score_open(model, feats), run, "scores")
     return read_snapshot(spark, run, "scores")
