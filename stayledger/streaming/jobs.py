@@ -214,11 +214,13 @@ STREAM_FOLIO_STATE_SQL = _LATEST_SQL.format(
     key="folio_id", status="state", ts="state_ts", kind="state", valid=VALID_EVENTS_SQL)
 
 STREAM_HOURLY_CHARGES_SQL = f"""
-SELECT hotel_id, date_trunc('hour', event_ts) AS window_start,
-       date_trunc('hour', event_ts) + INTERVAL 1 HOUR AS window_end, count(*) AS charges,
-       CAST(sum(amount) AS DECIMAL(28,2)) AS amount
-FROM ({VALID_EVENTS_SQL}) v WHERE kind = 'charge' AND hotel_id IS NOT NULL
-GROUP BY hotel_id, date_trunc('hour', event_ts)
+WITH c AS (
+  SELECT hotel_id, amount,
+         date_trunc('hour', event_ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start
+  FROM ({VALID_EVENTS_SQL}) v WHERE kind = 'charge' AND hotel_id IS NOT NULL)
+SELECT hotel_id, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       count(*) AS charges, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM c GROUP BY hotel_id, window_start
 """
 
 STREAM_REOPEN_ALERTS_SQL = REOPEN_VIOLATIONS_SQL
