@@ -17,9 +17,10 @@ their own window and closed windows leave the state.
 Sinks: every micro-batch's changed rows are written by ``foreachBatch`` to a
 folder named after the batch id, overwriting it on a retry, so a replayed
 batch after a failure writes the same files again instead of duplicating
-them. The current table is the latest row per key across batch folders. State
-and progress live in the checkpoint folder, so a stopped stream resumes where
-it left off.
+them. The current table is the latest row per key across batch folders,
+folded after each run into a snapshot so later runs read only what is new.
+State and progress live in the checkpoint folder, so a stopped stream resumes
+where it left off.
 """
 
 from __future__ import annotations
@@ -90,19 +91,46 @@ def run_to_end(stream_df: DataFrame, checkpoint: str, sink, output_mode: str = "
         raise q.exception()
 
 
-def latest_per_key(spark: SparkSession, log_dir: str, keys: list[str],
-                   schema: T.StructType) -> DataFrame:
-    """The current table: for each key, the row of the latest batch that changed it."""
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        log = spark.read.schema(T.StructType(list(schema.fields) + [
-            T.StructField("batch", T.LongType())])).parquet(log_dir)
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def latest_per_key(spark: SparkSession, out: str, keys: list[str],
+                   schema: T.StructType) -> DataFrame:
+    """The current table: for each key, its row from the latest batch that changed it.
+
+    The batch log under ``<out>/updates`` grows with every micro-batch, so the
+    result is folded into a snapshot ``<out>/current/upto=<batch>``; the next
+    call reads only the newest snapshot and the batches after it (partition
+    pruning on ``batch``) and writes a new snapshot when there are any.
+    """
     values = [c for c in schema.fieldNames() if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    current = _read_or_none(spark, f"{out}/current", T.StructType(
+        list(schema.fields) + [T.StructField("upto", T.LongType())]))
+    upto = -1
+    if current is not None:
+        upto = current.agg(F.max("upto")).first()[0]
+        current = current.where(F.col("upto") == upto).drop("upto")
+    log = _read_or_none(spark, f"{out}/updates", T.StructType(
+        list(schema.fields) + [T.StructField("batch", T.LongType())]))
+    newer = None if log is None else log.where(F.col("batch") > upto)
+    last = None if newer is None else newer.agg(F.max("batch")).first()[0]
+    if last is None:
+        if current is None:
+            return spark.createDataFrame([], schema)
+        return current.select(*schema.fieldNames())
+    rows = newer if current is None else current.withColumn(
+        "batch", F.lit(upto)).unionByName(newer)
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
+    folded = latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    folded.write.mode("overwrite").parquet(f"{out}/current/upto={last}")
+    return spark.read.schema(schema).parquet(f"{out}/current/upto={last}").select(
+        *schema.fieldNames())
 
 
 # ---- folio balances -------------------------------------------------------

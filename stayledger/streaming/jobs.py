@@ -25,8 +25,7 @@ def folio_balance_stream(spark: SparkSession, source: str, out: str,
     s = feed.event_stream(spark, source, max_files_per_trigger)
     feed.run_to_end(feed.folio_balance_updates(s), f"{out}/checkpoint",
                     feed.batch_log_writer(f"{out}/updates"))
-    return feed.latest_per_key(spark, f"{out}/updates", ["folio_id"],
-                               feed.FOLIO_BALANCE_SCHEMA)
+    return feed.latest_per_key(spark, out, ["folio_id"], feed.FOLIO_BALANCE_SCHEMA)
 
 
 def room_status_stream(spark: SparkSession, source: str, out: str,
@@ -35,7 +34,7 @@ def room_status_stream(spark: SparkSession, source: str, out: str,
     s = feed.event_stream(spark, source, max_files_per_trigger)
     upd = feed.latest_status_updates(s, "room_status", "room_id", "status", "status_ts")
     feed.run_to_end(upd, f"{out}/checkpoint", feed.batch_log_writer(f"{out}/updates"))
-    return feed.latest_per_key(spark, f"{out}/updates", ["room_id"], feed.ROOM_STATUS_SCHEMA)
+    return feed.latest_per_key(spark, out, ["room_id"], feed.ROOM_STATUS_SCHEMA)
 
 
 def folio_state_stream(spark: SparkSession, source: str, out: str,
@@ -44,7 +43,7 @@ def folio_state_stream(spark: SparkSession, source: str, out: str,
     s = feed.event_stream(spark, source, max_files_per_trigger)
     upd = feed.latest_status_updates(s, "state", "folio_id", "state", "state_ts")
     feed.run_to_end(upd, f"{out}/checkpoint", feed.batch_log_writer(f"{out}/updates"))
-    return feed.latest_per_key(spark, f"{out}/updates", ["folio_id"], feed.FOLIO_STATE_SCHEMA)
+    return feed.latest_per_key(spark, out, ["folio_id"], feed.FOLIO_STATE_SCHEMA)
 
 
 def hourly_charges_stream(spark: SparkSession, source: str, out: str,
@@ -53,8 +52,7 @@ def hourly_charges_stream(spark: SparkSession, source: str, out: str,
     s = feed.event_stream(spark, source, max_files_per_trigger)
     feed.run_to_end(feed.hourly_charge_updates(s), f"{out}/checkpoint",
                     feed.batch_log_writer(f"{out}/updates"))
-    return feed.latest_per_key(spark, f"{out}/updates", ["hotel_id", "window_start"],
-                               feed.HOURLY_SCHEMA)
+    return feed.latest_per_key(spark, out, ["hotel_id", "window_start"], feed.HOURLY_SCHEMA)
 
 
 def dirty_rooms_by_hotel(statuses: DataFrame, room: DataFrame) -> DataFrame:
