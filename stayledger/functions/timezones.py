@@ -13,7 +13,8 @@ front desk's rules rather than Spark's defaults:
 
 Zone names are checked against the IANA database as shipped with Python
 (``zoneinfo``), a fixed list of a few hundred names, so the check is a plain
-``IN`` set inside generated code, never a join or a Python function.
+``IN`` set, never a join or a Python function; a name must also resolve in the
+JVM's own zone database, or the row is left unshifted rather than failing.
 """
 
 from __future__ import annotations
@@ -35,7 +36,10 @@ def iana_zones() -> tuple[str, ...]:
 
 
 def is_known_zone(tz: Column) -> Column:
-    return F.coalesce(tz.isin(*iana_zones()), F.lit(False))
+    """An IANA zone name that the JVM's zone database also resolves."""
+    in_iana = F.coalesce(tz.isin(*iana_zones()), F.lit(False))
+    resolves = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), tz).isNotNull()
+    return F.when(in_iana, resolves).otherwise(F.lit(False))
 
 
 def parse_loose_stamp(text: Column) -> Column:
