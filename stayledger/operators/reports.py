@@ -5,10 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stayledger.functions.money import MONEY_TYPE, TOTAL_TYPE, display_amount, line_tax
 from stayledger.operators.billing import with_balance, with_company_amount
 from stayledger.operators.stays import distinct_lines
+from stayledger.sources.literals import literal_rows
 
 ROOM_PREFIX = "Habitación: "
 
@@ -89,7 +91,9 @@ def invoice_line_labels(invoice_line: DataFrame, room: DataFrame) -> DataFrame:
 def label_catalog(spark) -> DataFrame:
     """``(lang, label, text)`` rows of the fixed translation catalog (a few dozen rows)."""
     rows = [("es", k, v) for k, v in SPANISH_LABELS.items()]
-    return spark.createDataFrame(rows, "lang string, label string, text string")
+    return literal_rows(spark, rows, T.StructType([
+        T.StructField("lang", T.StringType()), T.StructField("label", T.StringType()),
+        T.StructField("text", T.StringType())]))
 
 
 def localize_labels(partner: DataFrame, catalog: DataFrame,
@@ -326,8 +330,8 @@ def flag_references(tables) -> DataFrame:
 def integrity_report(flagged: DataFrame) -> DataFrame:
     """One row per reference: rows with the column set and those pointing nowhere."""
     spark = flagged.sparkSession
-    names = spark.createDataFrame([(f"{t}.{c}",) for t, c, _, _ in REFERENCES],
-                                  "relation string")
+    names = literal_rows(spark, [(f"{t}.{c}",) for t, c, _, _ in REFERENCES],
+                         T.StructType([T.StructField("relation", T.StringType())]))
     counts = flagged.groupBy("relation").agg(F.count(F.lit(1)).alias("set_rows"),
                                              F.count_if(F.col("orphan")).alias("orphans"))
     return F.broadcast(names).join(counts, "relation", "left").select(

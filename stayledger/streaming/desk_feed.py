@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from stayledger.functions.events import invalid_reason, normalized_kind
 from stayledger.functions.money import TOTAL_TYPE
+from stayledger.sources.literals import empty_frame
 from stayledger.sources.tables import SCHEMAS
 
 DEDUP_DELAY = "1 hour"
@@ -122,7 +123,7 @@ def latest_per_key(spark: SparkSession, out: str, keys: list[str],
     last = None if newer is None else newer.agg(F.max("batch")).first()[0]
     if last is None:
         if current is None:
-            return spark.createDataFrame([], schema)
+            return empty_frame(spark, schema)
         return current.select(*schema.fieldNames())
     rows = newer if current is None else current.withColumn(
         "batch", F.lit(upto)).unionByName(newer)

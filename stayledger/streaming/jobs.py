@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stayledger.operators.intervals import previous_in_order
 from stayledger.plans.lifecycle import REOPEN_VIOLATIONS_SQL, VALID_EVENTS_SQL
 from stayledger.session import new_run_dir
+from stayledger.sources.literals import empty_frame
 from stayledger.sources.tables import SCHEMAS, Tables, table_path
 from stayledger.streaming import desk_feed as feed
 
@@ -103,8 +105,11 @@ def reopen_alerts_stream(spark: SparkSession, source: str, out: str,
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], "folio_id bigint, event_id bigint, event_ts timestamp, "
-                                         "prev_event_id bigint, prev_event_ts timestamp")
+        return empty_frame(spark, T.StructType([
+            T.StructField("folio_id", T.LongType()), T.StructField("event_id", T.LongType()),
+            T.StructField("event_ts", T.TimestampType()),
+            T.StructField("prev_event_id", T.LongType()),
+            T.StructField("prev_event_ts", T.TimestampType())]))
     latest = touched.groupBy("folio_id").agg(F.max("batch").alias("batch"))
     alerts = spark.read.parquet(f"{out}/alerts")
     return alerts.join(latest, ["folio_id", "batch"]).select(
@@ -139,7 +144,7 @@ def ingest_events(spark: SparkSession, source: str, out: str,
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], SCHEMAS["desk_event"])
+        return empty_frame(spark, SCHEMAS["desk_event"])
     return clean.select(*SCHEMAS["desk_event"].fieldNames())
 
 
