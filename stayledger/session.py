@@ -64,3 +64,23 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job``."""
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
+
+
+def scaled_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20
+                ) -> dict[str, str]:
+    """Shuffle and scan settings sized for a job reading ``input_bytes`` on ``cores``.
+
+    Shuffles start with enough partitions that each holds about
+    ``target_partition_bytes`` of input (at least twice the cores), and adaptive
+    execution merges small ones and splits skewed ones at run time. File scans
+    read splits of the same size.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }

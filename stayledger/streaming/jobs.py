@@ -74,21 +74,32 @@ def _alerts_for(history: DataFrame) -> DataFrame:
         "folio_id", "event_id", "event_ts", "prev_event_id", "prev_event_ts")
 
 
+HISTORY_BUCKETS = 64
+
+
 def reopen_alert_sink(spark: SparkSession, out: str):
     """``foreachBatch`` function: keep the state-event history and re-derive the
     alerts of every folio touched by the batch.
 
     A late event can fall between two earlier ones and change which pairs are
     adjacent, so a touched folio's alert set is recomputed from its whole
-    history and written as that folio's new version. Writes are keyed by batch
-    id, so a replayed batch rewrites the same files.
+    history and written as that folio's new version. The history is stored in
+    ``HISTORY_BUCKETS`` folders by a hash of folio_id, and a batch reads only
+    the folders of the folios it touched. Writes are keyed by batch id, so a
+    replayed batch rewrites the same files.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
+        bucket = F.pmod(F.xxhash64("folio_id"), F.lit(HISTORY_BUCKETS))
+        batch.withColumn("fbucket", bucket).write.mode("overwrite").partitionBy(
+            "fbucket").parquet(f"{out}/events/batch={batch_id}")
         touched = batch.select("folio_id").distinct()
         touched.write.mode("overwrite").parquet(f"{out}/touched/batch={batch_id}")
-        history = spark.read.parquet(f"{out}/events").drop("batch").join(
-            touched, "folio_id", "left_semi").dropDuplicates(["event_id"])
+        touched = spark.read.parquet(f"{out}/touched/batch={batch_id}")
+        buckets = [r[0] for r in touched.select(bucket).distinct().collect()]
+        history = (spark.read.parquet(f"{out}/events")
+                   .where(F.col("fbucket").isin(*buckets))
+                   .drop("batch", "fbucket")
+                   .join(touched, "folio_id", "left_semi").dropDuplicates(["event_id"]))
         _alerts_for(history).write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
     return write
 

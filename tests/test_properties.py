@@ -46,3 +46,12 @@ def test_declared_schemas_match_files(spark):
         assert file_names == SCHEMAS[name].fieldNames(), name
         df = read_table(spark, folder, name)
         assert df.limit(5).count() >= 0
+
+
+def test_scaled_conf_sizes_partitions():
+    from stayledger.session import scaled_conf
+
+    big = scaled_conf(100 << 40, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    small = scaled_conf(10 << 20, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
