@@ -23,6 +23,7 @@ MODULES = [
     "stayledger.plans.reports",
     "stayledger.plans.analytics",
     "stayledger.plans.runs",
+    "stayledger.plans.guests",
     "stayledger.streaming.jobs",
 ]
 

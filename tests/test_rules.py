@@ -255,3 +255,21 @@ def test_resolve_external_ids(spark):
     assert got == {"a": 10, "b": None, "c": None, "d": None}
     assert [(r.column, r.external_id) for r in unresolved.collect()] == [
         ("categ_id/id", "mod.missing")]
+
+
+def test_guest_dedup_matches_people_across_spellings(spark):
+    from stayledger.operators.guests import guest_dedup
+
+    # Made-up guests: the same person typed three ways, plus near misses.
+    composed = "Jos\u00e9 P\u00e9rez"
+    decomposed = "Jose\u0301 Pe\u0301rez"
+    assert composed != decomposed
+    partner = spark.createDataFrame([
+        (1, composed, "1.234.567", "jose@example.com"),
+        (2, "  " + decomposed.upper() + " ", "1234567", "JOSE@example.com "),
+        (3, "José  Pérez", "1234567", "jose@example.com"),
+        (4, composed, "7654321", "jose@example.com"),
+        (5, composed, None, "jose@example.com"),
+    ], "partner_id long, name string, vat string, email string")
+    got = {r.partner_id: (r.person_id, r.records) for r in guest_dedup(partner).collect()}
+    assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
