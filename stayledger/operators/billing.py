@@ -174,6 +174,28 @@ def company_currency_amount(payment: DataFrame, company: DataFrame,
         "payment_id", "currency", "company_currency", "company_amount")
 
 
+def payment_reconciliation(payment: DataFrame, move_line: DataFrame) -> DataFrame:
+    """Non-draft payments whose journal items do not balance, or that have none.
+
+    Items are summed per payment first (a partial aggregate), then joined to
+    the payments; ``issue`` is ``no items`` or ``unbalanced``.
+    """
+    items = move_line.groupBy("payment_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("debit").alias("debit"),
+        F.sum("credit").alias("credit"))
+    p = payment.where(~F.col("state").eqNullSafe(F.lit("draft"))).select(
+        "payment_id", "company_id", "state", "amount")
+    j = p.join(items, "payment_id", "left")
+    issue = (F.when(F.col("items").isNull(), F.lit("no items"))
+             .when(F.col("debit") != F.col("credit"), F.lit("unbalanced")))
+    return j.withColumn("issue", issue).where(F.col("issue").isNotNull()).select(
+        "payment_id", "company_id", "state", "amount",
+        F.coalesce("items", F.lit(0)).cast("long").alias("items"),
+        F.coalesce("debit", zero_money()).cast("decimal(28,2)").alias("debit"),
+        F.coalesce("credit", zero_money()).cast("decimal(28,2)").alias("credit"),
+        "issue")
+
+
 def non_draft_payments(payment: DataFrame) -> DataFrame:
     """Payments that have left the draft state (exact text match on ``draft``)."""
     return payment.where(~F.col("state").eqNullSafe(F.lit("draft"))).select(

@@ -207,3 +207,21 @@ SELECT DISTINCT p.payment_id, i.invoice_id, p.folio_id
 FROM payment p JOIN invoice i ON i.folio_id = p.folio_id
 WHERE p.folio_id IS NOT NULL
 """
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-draft payments whose journal items are missing or do not balance."""
+    t = Tables(spark, data_dir)
+    return ops.payment_reconciliation(t.payment, t.move_line)
+
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH i AS (SELECT payment_id, count(*) AS items, sum(debit) AS debit, sum(credit) AS credit
+           FROM move_line GROUP BY payment_id)
+SELECT p.payment_id, p.company_id, p.state, p.amount, coalesce(i.items, 0) AS items,
+       CAST(coalesce(i.debit, 0) AS DECIMAL(28,2)) AS debit,
+       CAST(coalesce(i.credit, 0) AS DECIMAL(28,2)) AS credit,
+       CASE WHEN i.payment_id IS NULL THEN 'no items' ELSE 'unbalanced' END AS issue
+FROM payment p LEFT JOIN i ON i.payment_id = p.payment_id
+WHERE p.state IS DISTINCT FROM 'draft' AND (i.payment_id IS NULL OR i.debit <> i.credit)
+"""
