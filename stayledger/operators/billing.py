@@ -20,7 +20,7 @@ from stayledger.functions.money import (
     line_subtotal,
     line_tax,
 )
-from stayledger.operators.stays import company_hours, distinct_lines, with_threshold
+from stayledger.operators.stays import distinct_lines, with_threshold
 from stayledger.functions.stay import billable_days
 
 def zero_money():
@@ -262,19 +262,3 @@ def link_payments_to_invoices(payment: DataFrame, invoice: DataFrame,
     if links is not None:
         new = new.unionByName(links.select("payment_id", "invoice_id", "folio_id"))
     return new.dropDuplicates(["payment_id", "invoice_id"])
-
-
-__all__ = [
-    "company_hours",
-    "folio_payments",
-    "folio_balance",
-    "owing_folios",
-    "refresh_folio_totals",
-    "stale_totals_audit",
-    "payment_ledger",
-    "company_currency_amount",
-    "non_draft_payments",
-    "receivables_rollup",
-    "guest_stay_history",
-    "link_payments_to_invoices",
-]
