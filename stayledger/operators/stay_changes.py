@@ -67,23 +67,40 @@ def extend_stay(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame,
     return changed_folios, redated_lines(folio_line, moves, th, now)
 
 
-def checkout(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame,
-             company: DataFrame, ids: DataFrame, now: Column
-             ) -> tuple[DataFrame, DataFrame]:
-    """Check out the folios in ``ids`` at ``now``.
+def _checked_out(folio: DataFrame, hotel: DataFrame, company: DataFrame,
+                 ids: DataFrame) -> DataFrame:
+    return with_threshold(selected(folio, ids).where(F.col("checkout_date").isNotNull()),
+                          hotel, company)
+
+
+def _redate() -> Column:
+    return ~F.col("invoice_status").eqNullSafe(F.lit("invoiced"))
+
+
+def checkout_lines(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame,
+                   company: DataFrame, ids: DataFrame, now: Column) -> DataFrame:
+    """Lines of the folios in ``ids`` that checkout re-dates to ``now``.
+
+    Only folios with a checkout date that are not invoiced are re-dated; each
+    of their lines takes ``now`` as checkout and a recomputed quantity.
+    """
+    sel = _checked_out(folio, hotel, company, ids)
+    moves = sel.where(_redate()).select("folio_id", now.alias("new_checkout"))
+    return redated_lines(folio_line, moves, line_thresholds(folio, hotel, company), now)
+
+
+def checkout_folios(folio: DataFrame, hotel: DataFrame, company: DataFrame,
+                    ids: DataFrame, now: Column, new_lines: DataFrame) -> DataFrame:
+    """Folios of ``ids`` after checkout at ``now``, given their re-dated lines.
 
     Folios with a checkout date are marked checked out (``picking``); unless
-    invoiced, the folio and all its lines are re-dated to ``now`` and their
-    quantities, duration and amounts recomputed. Returns ``(changed_folios,
-    changed_lines)``; the caller dirties the rooms and computes amounts due.
+    invoiced, they take ``now`` as checkout and their duration and amounts are
+    recomputed from ``new_lines`` (the output of ``checkout_lines``, ideally
+    read back from where it was written so the lines are not computed twice).
     """
-    sel = with_threshold(selected(folio, ids).where(F.col("checkout_date").isNotNull()),
-                         hotel, company)
-    redate = ~F.col("invoice_status").eqNullSafe(F.lit("invoiced"))
-    moves = sel.where(redate).select("folio_id", now.alias("new_checkout"))
-    th = line_thresholds(folio, hotel, company)
-    lines = redated_lines(folio_line, moves, th, now)
-    totals = lines.select(
+    sel = _checked_out(folio, hotel, company, ids)
+    redate = _redate()
+    totals = new_lines.select(
         "folio_id", line_subtotal(F.col("qty"), F.col("price_unit")).alias("sub"),
         "tax_rate").select("folio_id", "sub", line_tax(F.col("sub"), F.col("tax_rate")).alias("tax")
                            ).groupBy("folio_id").agg(F.sum("sub").alias("_untaxed"),
@@ -101,9 +118,19 @@ def checkout(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame,
         .otherwise(F.col("amount_tax")).cast(MONEY_TYPE),
         "hotel_policy": F.lit("picking"),
     }
-    changed = j.select(*[new_cols[c].alias(c) if c in new_cols else F.col(c)
-                         for c in folio.columns])
-    return changed, lines
+    return j.select(*[new_cols[c].alias(c) if c in new_cols else F.col(c)
+                      for c in folio.columns])
+
+
+def checkout(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame,
+             company: DataFrame, ids: DataFrame, now: Column
+             ) -> tuple[DataFrame, DataFrame]:
+    """Check out the folios in ``ids`` at ``now``: ``(changed_folios, changed_lines)``.
+
+    The caller dirties the rooms and computes amounts due.
+    """
+    lines = checkout_lines(folio, folio_line, hotel, company, ids, now)
+    return checkout_folios(folio, hotel, company, ids, now, lines), lines
 
 
 def amounts_due(folio_after: DataFrame, payment: DataFrame) -> DataFrame:

@@ -51,11 +51,12 @@ def checkout_run(spark: SparkSession, data_dir: str, ids: DataFrame | None = Non
     ids = _all(t.folio, "folio_id", ids)
     run = run_dir or new_run_dir(spark, "checkout_run")
     clock = now_col(now)
-    changed, lines = ops.checkout(t.folio, t.folio_line, t.hotel, t.company, ids, clock)
-    write_snapshot(lines, run, "changed_lines")
-    write_snapshot(changed, run, "changed_folios")
-    changed = read_snapshot(spark, run, "changed_folios")
+    write_snapshot(ops.checkout_lines(t.folio, t.folio_line, t.hotel, t.company, ids, clock),
+                   run, "changed_lines")
     lines = read_snapshot(spark, run, "changed_lines")
+    write_snapshot(ops.checkout_folios(t.folio, t.hotel, t.company, ids, clock, lines),
+                   run, "changed_folios")
+    changed = read_snapshot(spark, run, "changed_folios")
 
     untouched = ops.selected(t.folio, ids).where(F.col("checkout_date").isNull())
     after = changed.unionByName(untouched.select(*t.folio.columns))
