@@ -76,10 +76,12 @@ def batch_log_writer(log_dir: str):
 
 
 def run_to_end(stream_df: DataFrame, checkpoint: str, sink, output_mode: str = "update",
-               name: str | None = None) -> None:
+               name: str | None = None) -> int | None:
     """Process everything available now through ``sink`` and stop.
 
-    Rerunning with the same checkpoint resumes after the last committed batch.
+    Returns the id of the last batch this run committed, or None when it ran
+    none. Rerunning with the same checkpoint resumes after the last committed
+    batch.
     """
     writer = (stream_df.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
@@ -90,6 +92,8 @@ def run_to_end(stream_df: DataFrame, checkpoint: str, sink, output_mode: str = "
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    batches = [p["batchId"] for p in q.recentProgress if p.get("numInputRows", 0) > 0]
+    return max(batches) if batches else None
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -102,13 +106,15 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def latest_per_key(spark: SparkSession, out: str, keys: list[str],
-                   schema: T.StructType) -> DataFrame:
+                   schema: T.StructType, last_batch: int | None = None) -> DataFrame:
     """The current table: for each key, its row from the latest batch that changed it.
 
     The batch log under ``<out>/updates`` grows with every micro-batch, so the
     result is folded into a snapshot ``<out>/current/upto=<batch>``; the next
     call reads only the newest snapshot and the batches after it (partition
     pruning on ``batch``) and writes a new snapshot when there are any.
+    ``last_batch``, when known from the run that just finished, saves a scan
+    for the newest batch id.
     """
     values = [c for c in schema.fieldNames() if c not in keys]
     current = _read_or_none(spark, f"{out}/current", T.StructType(
@@ -120,7 +126,12 @@ def latest_per_key(spark: SparkSession, out: str, keys: list[str],
     log = _read_or_none(spark, f"{out}/updates", T.StructType(
         list(schema.fields) + [T.StructField("batch", T.LongType())]))
     newer = None if log is None else log.where(F.col("batch") > upto)
-    last = None if newer is None else newer.agg(F.max("batch")).first()[0]
+    if newer is None:
+        last = None
+    elif last_batch is not None and last_batch > upto:
+        last = last_batch
+    else:
+        last = newer.agg(F.max("batch")).first()[0]
     if last is None:
         if current is None:
             return empty_frame(spark, schema)

@@ -25,9 +25,9 @@ def folio_balance_stream(spark: SparkSession, source: str, out: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running balance of every folio from charge and payment events."""
     s = feed.event_stream(spark, source, max_files_per_trigger)
-    feed.run_to_end(feed.folio_balance_updates(s), f"{out}/checkpoint",
-                    feed.batch_log_writer(f"{out}/updates"))
-    return feed.latest_per_key(spark, out, ["folio_id"], feed.FOLIO_BALANCE_SCHEMA)
+    last = feed.run_to_end(feed.folio_balance_updates(s), f"{out}/checkpoint",
+                           feed.batch_log_writer(f"{out}/updates"))
+    return feed.latest_per_key(spark, out, ["folio_id"], feed.FOLIO_BALANCE_SCHEMA, last)
 
 
 def room_status_stream(spark: SparkSession, source: str, out: str,
@@ -35,8 +35,8 @@ def room_status_stream(spark: SparkSession, source: str, out: str,
     """Latest status of every room by event time."""
     s = feed.event_stream(spark, source, max_files_per_trigger)
     upd = feed.latest_status_updates(s, "room_status", "room_id", "status", "status_ts")
-    feed.run_to_end(upd, f"{out}/checkpoint", feed.batch_log_writer(f"{out}/updates"))
-    return feed.latest_per_key(spark, out, ["room_id"], feed.ROOM_STATUS_SCHEMA)
+    last = feed.run_to_end(upd, f"{out}/checkpoint", feed.batch_log_writer(f"{out}/updates"))
+    return feed.latest_per_key(spark, out, ["room_id"], feed.ROOM_STATUS_SCHEMA, last)
 
 
 def folio_state_stream(spark: SparkSession, source: str, out: str,
@@ -44,17 +44,18 @@ def folio_state_stream(spark: SparkSession, source: str, out: str,
     """Latest state of every folio by event time."""
     s = feed.event_stream(spark, source, max_files_per_trigger)
     upd = feed.latest_status_updates(s, "state", "folio_id", "state", "state_ts")
-    feed.run_to_end(upd, f"{out}/checkpoint", feed.batch_log_writer(f"{out}/updates"))
-    return feed.latest_per_key(spark, out, ["folio_id"], feed.FOLIO_STATE_SCHEMA)
+    last = feed.run_to_end(upd, f"{out}/checkpoint", feed.batch_log_writer(f"{out}/updates"))
+    return feed.latest_per_key(spark, out, ["folio_id"], feed.FOLIO_STATE_SCHEMA, last)
 
 
 def hourly_charges_stream(spark: SparkSession, source: str, out: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Charges per hotel and hour of event time, late events included."""
     s = feed.event_stream(spark, source, max_files_per_trigger)
-    feed.run_to_end(feed.hourly_charge_updates(s), f"{out}/checkpoint",
-                    feed.batch_log_writer(f"{out}/updates"))
-    return feed.latest_per_key(spark, out, ["hotel_id", "window_start"], feed.HOURLY_SCHEMA)
+    last = feed.run_to_end(feed.hourly_charge_updates(s), f"{out}/checkpoint",
+                           feed.batch_log_writer(f"{out}/updates"))
+    return feed.latest_per_key(spark, out, ["hotel_id", "window_start"], feed.HOURLY_SCHEMA,
+                               last)
 
 
 def dirty_rooms_by_hotel(statuses: DataFrame, room: DataFrame) -> DataFrame:
@@ -90,8 +91,9 @@ def reopen_alert_sink(spark: SparkSession, out: str):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.xxhash64("folio_id"), F.lit(HISTORY_BUCKETS))
-        batch.withColumn("fbucket", bucket).write.mode("overwrite").partitionBy(
-            "fbucket").parquet(f"{out}/events/batch={batch_id}")
+        # One file per bucket: shuffle by bucket before the partitioned write.
+        batch.withColumn("fbucket", bucket).repartition("fbucket").write.mode(
+            "overwrite").partitionBy("fbucket").parquet(f"{out}/events/batch={batch_id}")
         touched = batch.select("folio_id").distinct()
         touched.write.mode("overwrite").parquet(f"{out}/touched/batch={batch_id}")
         touched = spark.read.parquet(f"{out}/touched/batch={batch_id}")
