@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stayledger.operators import reports as ops
 from stayledger.session import new_run_dir
+from stayledger.sources.literals import empty_frame
 from stayledger.sources.snapshots import read_snapshot, write_snapshot
 from stayledger.sources.tables import Tables
 
@@ -109,8 +110,11 @@ def data_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = ops.flag_references(t)
     write_snapshot(flagged.where(F.col("orphan")).drop("orphan"), run, "quarantine/keys")
     keys = read_snapshot(spark, run, "quarantine/keys")
-    ops.orphan_rows(t, keys).write.mode("errorifexists").partitionBy("relation").parquet(
-        f"{run}/quarantine/rows")
+    rows = ops.orphan_rows(t, keys)
+    if keys.isEmpty():
+        # Nothing dangles: skip scanning every referring table for rows.
+        rows = empty_frame(spark, rows.schema)
+    rows.write.mode("errorifexists").partitionBy("relation").parquet(f"{run}/quarantine/rows")
     write_snapshot(ops.integrity_report(flagged), run, "report")
     return read_snapshot(spark, run, "report")
 

@@ -216,3 +216,49 @@ def test_owing_folios_scan_is_pruned(spark, sf001):
 
 def test_data_root_is_set():
     assert os.path.isdir(f"{data_root()}/sf0.01")
+
+
+def test_integrity_report_quarantines_orphans(spark):
+    from decimal import Decimal
+
+    from stayledger.plans import reports as report_jobs
+    from stayledger.sources.tables import SCHEMAS
+
+    folder = tempfile.mkdtemp(prefix="integrity-case-")
+    stay = dt.datetime(2024, 1, 10, 15)
+    rows = {
+        "company": [(1, "C", 0, "COP")],
+        "hotel": [(1, 1, "H1", "Hotel", None), (2, 9, "H2", "Orphan company", None)],
+        "room": [(1, 101, 1, "101", "Doble", 1, 2, Decimal("1.00"), None, None)],
+        "partner": [(1, "Guest", None, None, None, None, None, None, None, None, None)],
+        "folio": [(1, "F1", 1, 1, stay, stay, 0, "sale", "no", "manual", Decimal("0"),
+                   Decimal("0"), "COP", [], None)],
+        "folio_line": [],
+        "booking": [(1, 1, 1, stay, stay, None), (2, 7, 8, stay, stay, None)],
+        "payment": [(1, 1, 1, 1, None, "customer", "inbound", "Bank", Decimal("1"), "COP",
+                     dt.date(2024, 1, 1), "posted", None, 1),
+                    (2, 5, 1, 1, None, "customer", "inbound", "Bank", Decimal("1"), "COP",
+                     dt.date(2024, 1, 1), "posted", None, 1)],
+        "move_line": [(1, 3, 1, Decimal("1"), Decimal("0"))],
+        "vehicle": [],
+        "invoice": [],
+        "desk_event": [],
+    }
+    for name, data in rows.items():
+        spark.createDataFrame(data, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    report = {r.relation: (r.set_rows, r.orphans)
+              for r in report_jobs.data_integrity_report(spark, folder).collect()}
+    assert len(report) == 16
+    assert report["hotel.company_id"] == (2, 1)
+    assert report["booking.room_id"] == (2, 1) and report["booking.folio_id"] == (2, 1)
+    assert report["payment.folio_id"] == (2, 1)
+    assert report["move_line.payment_id"] == (1, 1)
+    assert report["invoice.vehicle_id"] == (0, 0)
+    run = sorted(os.listdir(f"{spark.conf.get('spark.checkpoint.dir')}/data_integrity_report"),
+                 key=lambda n: os.path.getmtime(
+                     f"{spark.conf.get('spark.checkpoint.dir')}/data_integrity_report/{n}"))[-1]
+    quarantined = spark.read.parquet(
+        f"{spark.conf.get('spark.checkpoint.dir')}/data_integrity_report/{run}/quarantine/rows")
+    got = {(r.relation, r.row_key) for r in quarantined.collect()}
+    assert got == {("hotel.company_id", 2), ("booking.room_id", 2), ("booking.folio_id", 2),
+                   ("payment.folio_id", 2), ("move_line.payment_id", 1)}
