@@ -262,3 +262,15 @@ def test_integrity_report_quarantines_orphans(spark):
     got = {(r.relation, r.row_key) for r in quarantined.collect()}
     assert got == {("hotel.company_id", 2), ("booking.room_id", 2), ("booking.folio_id", 2),
                    ("payment.folio_id", 2), ("move_line.payment_id", 1)}
+
+
+def test_receipt_documents_per_language(spark, sf001):
+    run_dir = tempfile.mkdtemp(prefix="receipts-") + "/run"
+    out = runs.payment_receipt_run(spark, sf001, run_dir=run_dir)
+    docs = spark.read.json(f"{run_dir}/receipts")
+    assert docs.count() == out.count() == 2 * read_table(spark, sf001, "payment").count()
+    by_lang = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+    want = {r.lang: r["count"] for r in out.groupBy("lang").count().collect()}
+    assert by_lang == want
+    posted = spark.read.parquet(f"{run_dir}/payment")
+    assert posted.where(F.col("state") == "draft").count() == 0

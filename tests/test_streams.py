@@ -117,3 +117,19 @@ def test_hourly_charges_stream_equals_batch(spark, feed_parts):
         "hotel_id", F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"), "charges", "amount")
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def test_ingest_quarantines_invalid_events_with_reasons(spark, feed_parts):
+    _, files = feed_parts
+    inbox = tempfile.mkdtemp(prefix="feed-inbox-")
+    out = tempfile.mkdtemp(prefix="ingest-out-")
+    _deliver(files, inbox)
+    jobs.ingest_events(spark, inbox, out, max_files_per_trigger=2)
+    bad = spark.read.parquet(f"{out}/quarantine")
+    raw = read_table(spark, f"{data_root()}/sf0.01", "desk_event")
+    valid_ids = valid_events(raw).select("event_id")
+    want = raw.join(valid_ids, "event_id", "left_anti").select("event_id").distinct()
+    got = bad.select("event_id").distinct()
+    assert got.count() == want.count() > 0
+    assert got.join(want, "event_id", "left_anti").count() == 0
+    assert bad.where(F.col("reason").isNull()).count() == 0
