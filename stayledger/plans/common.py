@@ -45,3 +45,28 @@ def collide_sql(a_s: str, a_e: str, b_s: str, b_e: str) -> str:
         f"(({a_s} <= {b_s} AND {b_s} <= {a_e}) OR ({a_s} <= {b_e} AND {b_e} <= {a_e}) "
         f"OR ({b_s} <= {a_s} AND {a_s} <= {b_e}) OR ({b_s} <= {a_e} AND {a_e} <= {b_e}))"
     )
+
+
+def wall_to_utc_sql(local: str, tz: str) -> str:
+    """DuckDB expression: wall-clock TIMESTAMP ``local`` of zone ``tz`` in UTC.
+
+    The offsets in force 14 hours before and after are the candidates; an
+    interpretation is kept when the zone really has that offset at the
+    resulting instant. Of the kept ones (two for a repeated autumn hour) the
+    larger, daylight-saving offset wins; with none kept (a spring-forward gap)
+    the larger offset applies too. NULL or unknown zones are not shifted.
+    """
+    def offset_at(utc: str) -> str:
+        return f"(timezone({tz}, ({utc}) AT TIME ZONE 'UTC') - ({utc}))"
+
+    o1 = offset_at(f"{local} - INTERVAL 14 HOUR")
+    o2 = offset_at(f"{local} + INTERVAL 14 HOUR")
+    ok1 = f"({offset_at(f'{local} - {o1}')} = {o1})"
+    ok2 = f"({offset_at(f'{local} - {o2}')} = {o2})"
+    known = f"({tz} IN (SELECT name FROM pg_timezone_names()))"
+    return (
+        f"(CASE WHEN {tz} IS NULL OR NOT {known} THEN {local} "
+        f"WHEN {ok1} AND NOT {ok2} THEN {local} - {o1} "
+        f"WHEN {ok2} AND NOT {ok1} THEN {local} - {o2} "
+        f"ELSE {local} - greatest({o1}, {o2}) END)"
+    )

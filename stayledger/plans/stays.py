@@ -15,6 +15,7 @@ from stayledger.plans.common import (
     THRESHOLD_SQL,
     billable_days_sql,
     now_col,
+    wall_to_utc_sql,
 )
 from stayledger.sources.tables import Tables
 
@@ -126,3 +127,17 @@ def default_checkin(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ops.default_checkout(t.hotel, now_col())
+
+
+DEFAULT_CHECKIN_SQL = f"""
+SELECT hotel_id, tz,
+       {wall_to_utc_sql(DEFAULT_NOW_SQL, 'tz')} + INTERVAL 20 MINUTE AS default_checkin
+FROM hotel
+"""
+
+_ONE_PM = f"(CAST(CAST({DEFAULT_NOW_SQL} AS DATE) AS TIMESTAMP) + INTERVAL 13 HOUR)"
+
+DEFAULT_CHECKOUT_SQL = f"""
+SELECT hotel_id, tz, {wall_to_utc_sql(_ONE_PM, 'tz')} + INTERVAL 24 HOUR AS default_checkout
+FROM hotel
+"""
