@@ -112,3 +112,18 @@ def test_previous_and_next_equal_window(spark):
     a = {r.id: (r.p, r.pv, r.n, r.m) for r in want.collect()}
     b = {r.id: (r.prev_id, r.prev_v, r.next_id, r.m2) for r in got.collect()}
     assert a == b
+
+
+def test_resolve_chains_on_long_chains(spark):
+    from stayledger.operators.lifecycle import resolve_chains
+
+    # Made-up copy links: one chain of 5,000 links from folio 0, and a short one.
+    long_chain = spark.range(0, 5000).select(F.col("id").alias("source_folio_id"),
+                                             (F.col("id") + 1).alias("copy_folio_id"))
+    short = spark.createDataFrame([(100000, 100001), (100001, 100002)],
+                                  "source_folio_id long, copy_folio_id long")
+    got = resolve_chains(long_chain.unionByName(short))
+    rows = {r.folio_id: (r.root_folio_id, r.depth, r.chain_length) for r in got.collect()}
+    assert len(rows) == 5004
+    assert all(rows[i] == (0, i, 5001) for i in range(5001))
+    assert rows[100002] == (100000, 2, 3) and rows[100000] == (100000, 0, 3)
