@@ -13,7 +13,7 @@ from stayledger.sources.tables import Tables
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str,
                             run_dir: str | None = None) -> DataFrame:
-    """Train on closed folios, measure held-out AUC, score every open folio.
+    """Measure held-out AUC, train on every closed folio, score every open folio.
 
     Writes the fitted model, a ``metrics`` table (rows per split, with the
     held-out AUC) and the ``scores`` table; returns the scores.
@@ -24,9 +24,11 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str,
     write_snapshot(feats, run, "features")
     feats = read_snapshot(spark, run, "features")
     train, test = ops.held_out(feats)
-    model = ops.fit(train)
+    auc = ops.area_under_roc(ops.fit(train), test)
+    # The published model learns from every closed folio; the split above
+    # only measures how well the method generalizes.
+    model = ops.fit(feats.where(F.col("state").isin(*ops.CLOSED)))
     model.write().save(f"{run}/model")
-    auc = ops.area_under_roc(model, test)
     sizes = train.select(F.lit("train").alias("split")).unionByName(
         test.select(F.lit("test").alias("split"))).groupBy("split").count()
     metrics = sizes.withColumn("held_out_auc", F.lit(auc))
