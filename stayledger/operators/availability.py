@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.stay import DAY_SECONDS, intervals_collide, is_live_booking
+from stayledger.functions.stay import intervals_collide, is_live_booking
 from stayledger.operators.intervals import (
+    chunk_of,
     colliding_pairs,
-    epoch_seconds,
     running_max_before,
 )
 
@@ -123,23 +123,16 @@ def booking_blocks(booking: DataFrame) -> DataFrame:
     room.
     """
     live = live_bookings(booking).where(F.col("check_in") <= F.col("check_out")).select(
-        "room_id", "booking_id", "check_in", "check_out")
+        "room_id", "booking_id", "check_in", "check_out").withColumn(
+        "_chunk", chunk_of("check_in"))
     marked = running_max_before(live, ["room_id"], "check_in", "booking_id", "check_out",
-                                "_ended_before")
+                                "_ended_before", chunk_col="_chunk")
     opens = F.col("_ended_before").isNull() | (F.col("check_in") > F.col("_ended_before"))
     marked = marked.withColumn("_open_at", F.when(opens, F.col("check_in")))
-    # Latest opening at or before each booking: a running max including itself.
-    chunk = F.floor(epoch_seconds(F.col("check_in")) / DAY_SECONDS).cast("long")
-    m = marked.withColumn("_chunk", chunk)
-    w = (Window.partitionBy("room_id", "_chunk").orderBy("check_in", "booking_id")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    m = m.withColumn("_local_open", F.max("_open_at").over(w))
-    per_chunk = m.groupBy("room_id", "_chunk").agg(F.max("_open_at").alias("_c_open"))
-    wc = (Window.partitionBy("room_id").orderBy("_chunk")
-          .rowsBetween(Window.unboundedPreceding, -1))
-    prior = per_chunk.withColumn("_prior_open", F.max("_c_open").over(wc)).drop("_c_open")
-    m = m.join(prior, ["room_id", "_chunk"], "left").withColumn(
-        "block_start", F.coalesce("_local_open", "_prior_open"))
+    # Latest opening at or before each booking: a running max including itself,
+    # over the same (room, day) partitioning as the first scan.
+    m = running_max_before(marked, ["room_id"], "check_in", "booking_id", "_open_at",
+                           "block_start", inclusive=True, chunk_col="_chunk")
     return m.groupBy("room_id", "block_start").agg(
         F.max("check_out").alias("block_end"), F.count(F.lit(1)).alias("bookings"))
 

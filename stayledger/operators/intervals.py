@@ -94,38 +94,48 @@ def colliding_pairs(left: DataFrame, right: DataFrame, key: str,
     return j.select(*cols)
 
 
-def _chunk(ts: str, width: int, ntz: bool) -> Column:
+def chunk_of(ts: str, width: int = DAY_SECONDS, ntz: bool = True) -> Column:
+    """Time chunk of ``ts``: whole ``width``-second periods since 1970."""
     return F.floor(epoch_seconds(F.col(ts), ntz) / width).cast("long")
 
 
 def running_max_before(df: DataFrame, keys: list[str], ts: str, tiebreak: str,
                        value: str, out: str, ntz: bool = True,
-                       width_seconds: int = DAY_SECONDS) -> DataFrame:
+                       width_seconds: int = DAY_SECONDS, inclusive: bool = False,
+                       chunk_col: str | None = None) -> DataFrame:
     """Add ``out`` = max of ``value`` over the earlier rows of the same key.
 
-    Earlier means smaller ``(ts, tiebreak)``. NULL for a key's first row.
+    Earlier means smaller ``(ts, tiebreak)``; with ``inclusive`` the row itself
+    counts too. NULL when there is no such row. ``chunk_col`` names an existing
+    time-chunk column (as made by ``chunk_of``); passing the same one to
+    successive scans keeps the data partitioned by ``(key, chunk)`` between
+    them, so the later scans shuffle nothing but their small summaries.
     """
-    chunk = "_chunk"
-    d = df.withColumn(chunk, _chunk(ts, width_seconds, ntz))
+    chunk = chunk_col or "_chunk"
+    d = df if chunk_col else df.withColumn(chunk, chunk_of(ts, width_seconds, ntz))
+    last = 0 if inclusive else -1
     w = (Window.partitionBy(*keys, chunk).orderBy(ts, tiebreak)
-         .rowsBetween(Window.unboundedPreceding, -1))
+         .rowsBetween(Window.unboundedPreceding, last))
     local = d.withColumn("_local_max", F.max(value).over(w))
+    # The summary is a map-side partial aggregate: its shuffle moves one row
+    # per (key, chunk) and task, not the rows themselves.
     per_chunk = d.groupBy(*keys, chunk).agg(F.max(value).alias("_chunk_max"))
     wc = (Window.partitionBy(*keys).orderBy(chunk)
           .rowsBetween(Window.unboundedPreceding, -1))
     prior = per_chunk.withColumn("_prior_max", F.max("_chunk_max").over(wc)).drop("_chunk_max")
-    return (
+    out_df = (
         local.join(prior, [*keys, chunk], "left")
         .withColumn(out, F.greatest("_local_max", "_prior_max"))
-        .drop("_local_max", "_prior_max", chunk)
+        .drop("_local_max", "_prior_max")
     )
+    return out_df if chunk_col else out_df.drop(chunk)
 
 
 def _neighbor(df: DataFrame, keys: list[str], ts: str, tiebreak: str,
               carry: list[str], prefix: str, ntz: bool, width_seconds: int,
               forward: bool) -> DataFrame:
     chunk = "_chunk"
-    d = df.withColumn(chunk, _chunk(ts, width_seconds, ntz))
+    d = df.withColumn(chunk, chunk_of(ts, width_seconds, ntz))
     packed = F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("i"),
                       *[F.col(c).alias(c) for c in carry])
     w = Window.partitionBy(*keys, chunk).orderBy(ts, tiebreak)
@@ -158,6 +168,7 @@ def next_in_order(df: DataFrame, keys: list[str], ts: str, tiebreak: str,
 
 
 __all__ = [
+    "chunk_of",
     "colliding_pairs",
     "epoch_seconds",
     "next_in_order",
