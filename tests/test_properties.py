@@ -55,3 +55,52 @@ def test_scaled_conf_sizes_partitions():
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     small = scaled_conf(10 << 20, cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_hot_folio_totals_stay_exact_under_skew_splitting(spark):
+    import random
+    from decimal import Decimal
+
+    from stayledger.operators import billing
+
+    # Made-up folios: folio 1 holds a third of all lines and payments.
+    rnd = random.Random(11)
+    folios = [(f, Decimal("100.00"), Decimal("19.00")) for f in range(1, 401)]
+    lines, payments = [], []
+    for i in range(6000):
+        fid = 1 if i % 3 == 0 else rnd.randrange(2, 401)
+        lines.append((i, fid, rnd.randrange(1, 4), Decimal(rnd.randrange(100, 99999)) / 100,
+                      rnd.choice([None, Decimal("0.1900"), Decimal("0.0800")])))
+        payments.append((i, fid, Decimal(rnd.randrange(100, 9999)) / 100))
+    lines += lines[:50]  # repeated export rows count once
+    folio = spark.createDataFrame(folios, "folio_id long, amount_untaxed decimal(18,2), "
+                                          "amount_tax decimal(18,2)")
+    line = spark.createDataFrame(lines, "line_id long, folio_id long, qty int, "
+                                        "price_unit decimal(18,2), tax_rate decimal(5,4)")
+    payment = spark.createDataFrame(payments, "payment_id long, folio_id long, "
+                                              "amount decimal(18,2)")
+    keys = ["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+            "spark.sql.autoBroadcastJoinThreshold"]
+    old = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        spark.conf.set(keys[0], "1k")
+        spark.conf.set(keys[1], "1k")
+        spark.conf.set(keys[2], "-1")
+        got = {r.folio_id: (r.amount_untaxed, r.amount_tax, r.amount_payments)
+               for r in billing.refresh_folio_totals(folio, line, payment).collect()}
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    cents = Decimal("0.01")
+    want = {f: [Decimal("0"), Decimal("0"), Decimal("0")] for f, _, _ in folios}
+    for _, fid, qty, price, rate in lines[:6000]:
+        sub = (qty * price).quantize(cents)
+        want[fid][0] += sub
+        want[fid][1] += (sub * (rate or 0)).quantize(cents, rounding="ROUND_HALF_UP")
+    for _, fid, amount in payments:
+        want[fid][2] += amount
+    assert got == {f: tuple(v) for f, v in want.items()}
