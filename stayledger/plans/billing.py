@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.operators import billing as ops
 from stayledger.plans.common import THRESHOLD_SQL, billable_days_sql
+from stayledger.session import new_run_dir
+from stayledger.sources.snapshots import read_snapshot, write_snapshot
 from stayledger.sources.tables import Tables
 
 # Payments total per folio, and the stored total per folio, in SQL.
@@ -197,9 +199,19 @@ FROM x GROUP BY partner_id
 """
 
 
-def link_payments_to_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_payments_to_invoices(spark: SparkSession, data_dir: str,
+                              earlier: DataFrame | None = None,
+                              run_dir: str | None = None) -> DataFrame:
+    """Link each payment to its folio's invoices, keeping ``earlier`` links.
+
+    Writes the ``payment_invoice`` link table to a fresh run folder and returns
+    it; running again with that table as ``earlier`` adds no rows.
+    """
     t = Tables(spark, data_dir)
-    return ops.link_payments_to_invoices(t.payment, t.invoice)
+    run = run_dir or new_run_dir(spark, "link_payments_to_invoices")
+    write_snapshot(ops.link_payments_to_invoices(t.payment, t.invoice, earlier), run,
+                   "payment_invoice")
+    return read_snapshot(spark, run, "payment_invoice")
 
 
 LINK_PAYMENTS_TO_INVOICES_SQL = """

@@ -274,3 +274,10 @@ def test_receipt_documents_per_language(spark, sf001):
     assert by_lang == want
     posted = spark.read.parquet(f"{run_dir}/payment")
     assert posted.where(F.col("state") == "draft").count() == 0
+
+
+def test_link_job_writes_table_and_rerun_adds_nothing(spark, sf001):
+    first = billing_jobs.link_payments_to_invoices(spark, sf001)
+    again = billing_jobs.link_payments_to_invoices(spark, sf001, earlier=first)
+    assert spark_rows(first) == spark_rows(again)
+    assert first.count() > 0
