@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from stayledger.functions.money import MONEY_TYPE, TOTAL_TYPE, display_amount, line_tax
 from stayledger.operators.billing import with_balance, with_company_amount
-from stayledger.operators.stays import distinct_lines
 from stayledger.sources.literals import literal_rows
 
 ROOM_PREFIX = "Habitación: "
@@ -48,9 +47,10 @@ def first_room_lines(folio_line: DataFrame) -> DataFrame:
     """Per folio, its first room line by (seq, line_id).
 
     A ``min`` over a struct is a plain aggregate that runs partially on the
-    map side, so a folio with very many lines is not one task.
+    map side, so a folio with very many lines is not one task. Repeated export
+    rows are identical, so the minimum needs no de-duplication first.
     """
-    lines = distinct_lines(folio_line.where(F.col("line_type") == "room"))
+    lines = folio_line.where(F.col("line_type") == "room")
     first = lines.groupBy("folio_id").agg(F.min(F.struct(
         "seq", "line_id", "product_id", "price_unit")).alias("f"))
     return first.select("folio_id", F.col("f.line_id").alias("line_id"),
