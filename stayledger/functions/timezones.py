@@ -65,20 +65,32 @@ def wall_clock_to_utc(local: Column, tz: Column) -> Column:
     return F.when(known, corrected).otherwise(local)
 
 
-def local_text_to_utc_text(src: Column, tz: Column, keep_unparsable: bool = True) -> Column:
-    """Local wall-clock text of zone ``tz`` to UTC text ``yyyy-MM-dd HH:mm:ss``.
+LOOSE_FORMAT = "y-M-d H:m:s"
 
-    Empty or NULL text gives NULL. Text that does not parse comes back
-    unchanged, or NULL when ``keep_unparsable`` is false.
+
+def local_text_to_utc_text(src: Column, tz: Column, keep_unparsable: bool = True,
+                           src_fmt: str | None = LOOSE_FORMAT,
+                           dst_fmt: str | None = SERVER_FORMAT) -> Column:
+    """Local wall-clock text of zone ``tz`` to UTC text in ``dst_fmt``.
+
+    Empty or NULL text gives NULL. With either format missing the text comes
+    back unchanged. Text that does not parse comes back unchanged, or NULL
+    when ``keep_unparsable`` is false. ``src_fmt`` and ``dst_fmt`` are Spark
+    datetime patterns; the default source pattern accepts fields with or
+    without zero padding. Other source patterns are parsed by
+    ``try_to_timestamp``, which reads wall times through the session zone, so
+    run them in a UTC session.
     """
-    parsed = parse_loose_stamp(src)
-    utc = F.date_format(wall_clock_to_utc(parsed, tz), SERVER_FORMAT)
+    empty = src.isNull() | (src == "")
+    if src_fmt is None or dst_fmt is None:
+        return F.when(empty, F.lit(None).cast("string")).otherwise(src)
+    if src_fmt == LOOSE_FORMAT:
+        parsed = parse_loose_stamp(src)
+    else:
+        parsed = F.try_to_timestamp(src, F.lit(src_fmt)).cast("timestamp_ntz")
+    utc = F.date_format(wall_clock_to_utc(parsed, tz), dst_fmt)
     fallback = src if keep_unparsable else F.lit(None).cast("string")
-    return (
-        F.when(src.isNull() | (src == ""), F.lit(None).cast("string"))
-        .when(parsed.isNull(), fallback)
-        .otherwise(utc)
-    )
+    return F.when(empty, F.lit(None).cast("string")).when(parsed.isNull(), fallback).otherwise(utc)
 
 
 def default_checkin_at(now: Column, tz: Column) -> Column:

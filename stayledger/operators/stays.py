@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.stay import billable_days, extra_day_charged
 from stayledger.functions.timezones import (
+    LOOSE_FORMAT,
+    SERVER_FORMAT,
     default_checkin_at,
     default_checkout_at,
     local_text_to_utc_text,
@@ -149,11 +151,13 @@ def default_checkout(hotel: DataFrame, now: Column) -> DataFrame:
 
 
 def local_to_utc(rows: DataFrame, src: str = "src", tz: str = "tz",
-                 keep_unparsable: bool = True) -> DataFrame:
+                 keep_unparsable: bool = True, src_fmt: str | None = LOOSE_FORMAT,
+                 dst_fmt: str | None = SERVER_FORMAT) -> DataFrame:
     """Add ``utc_text``: local wall-clock text of zone ``tz`` written in UTC.
 
     No shift for a NULL or unknown zone; unparsable text is kept as it is
-    (or NULL when ``keep_unparsable`` is false).
+    (or NULL when ``keep_unparsable`` is false); a missing format keeps every
+    text as it is.
     """
-    return rows.withColumn(
-        "utc_text", local_text_to_utc_text(F.col(src), F.col(tz), keep_unparsable))
+    return rows.withColumn("utc_text", local_text_to_utc_text(
+        F.col(src), F.col(tz), keep_unparsable, src_fmt, dst_fmt))

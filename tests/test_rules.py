@@ -273,3 +273,15 @@ def test_guest_dedup_matches_people_across_spellings(spark):
     ], "partner_id long, name string, vat string, email string")
     got = {r.partner_id: (r.person_id, r.records) for r in guest_dedup(partner).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
+
+
+def test_local_to_utc_formats(spark):
+    df = spark.createDataFrame([("23/01/2019 13:00", "America/Bogota"), ("x", "UTC"), ("", "UTC")],
+                               "src string, tz string")
+    custom = [r.u for r in df.select(tz.local_text_to_utc_text(
+        F.col("src"), F.col("tz"), True, "dd/MM/yyyy HH:mm", "yyyy-MM-dd'T'HH:mm").alias("u")
+    ).collect()]
+    assert custom == ["2019-01-23T18:00", "x", None]
+    missing = [r.u for r in df.select(tz.local_text_to_utc_text(
+        F.col("src"), F.col("tz"), True, None, "yyyy").alias("u")).collect()]
+    assert missing == ["23/01/2019 13:00", "x", None]
