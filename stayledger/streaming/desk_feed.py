@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from stayledger.functions.events import invalid_reason, normalized_kind
 from stayledger.functions.money import TOTAL_TYPE
+from stayledger.operators.events import implied_by_validity
 from stayledger.sources.literals import empty_frame
 from stayledger.sources.tables import SCHEMAS
 
@@ -64,7 +65,11 @@ def validated(stream: DataFrame) -> DataFrame:
 
 
 def valid_of_kind(stream: DataFrame, *kinds: str) -> DataFrame:
-    v = validated(stream)
+    """Valid events of ``kinds`` only, with the implied column tests first so the
+    file scan can skip data. Applied before de-duplication, it keeps the
+    de-duplication state to the events a stream uses; a copy passes or fails
+    exactly like its original."""
+    v = validated(stream.where(implied_by_validity(kinds)))
     return v.where(F.col("reason").isNull() & F.col("kind").isin(*kinds)).drop("reason")
 
 
@@ -158,7 +163,7 @@ FOLIO_BALANCE_SCHEMA = T.StructType([
 
 def folio_balance_updates(stream: DataFrame) -> DataFrame:
     """Running charges, payments and balance per folio (update mode)."""
-    ev = valid_of_kind(once_per_event(stream), "charge", "payment")
+    ev = once_per_event(valid_of_kind(stream, "charge", "payment"))
     zero = F.lit(0).cast("decimal(18,2)")
     charge = F.sum(F.when(F.col("kind") == "charge", F.col("amount")).otherwise(zero))
     paid = F.sum(F.when(F.col("kind") == "payment", F.col("amount")).otherwise(zero))
@@ -175,7 +180,7 @@ def folio_balance_updates(stream: DataFrame) -> DataFrame:
 def latest_status_updates(stream: DataFrame, kind: str, key: str, status_name: str,
                           ts_name: str) -> DataFrame:
     """Latest status per key by (event_ts, event_id), with the number of events."""
-    ev = valid_of_kind(once_per_event(stream), kind)
+    ev = once_per_event(valid_of_kind(stream, kind))
     order = F.struct(F.col("event_ts"), F.col("event_id"))
     g = ev.groupBy(key).agg(F.max_by(F.col("status"), order).alias(status_name),
                             F.max(order).alias("_last"),
@@ -204,8 +209,8 @@ HOURLY_SCHEMA = T.StructType([
 
 def hourly_charge_updates(stream: DataFrame) -> DataFrame:
     """Charges per hotel and event-time hour, late events included (update mode)."""
-    ev = valid_of_kind(once_per_event(stream, "event_ts", WINDOW_DELAY), "charge").where(
-        F.col("hotel_id").isNotNull())
+    ev = once_per_event(valid_of_kind(stream, "charge").where(F.col("hotel_id").isNotNull()),
+                        "event_ts", WINDOW_DELAY)
     g = ev.groupBy("hotel_id", F.window("event_ts", "1 hour")).agg(
         F.count(F.lit(1)).alias("charges"), F.sum("amount").alias("amount"))
     return g.select("hotel_id", F.col("window.start").alias("window_start"),

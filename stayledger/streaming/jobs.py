@@ -110,7 +110,7 @@ def reopen_alerts_stream(spark: SparkSession, source: str, out: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for cancelled folios set back to draft, as events stream in."""
     s = feed.event_stream(spark, source, max_files_per_trigger)
-    ev = feed.valid_of_kind(feed.once_per_event(s), "state").select(
+    ev = feed.once_per_event(feed.valid_of_kind(s, "state")).select(
         "folio_id", "event_id", "event_ts", "status")
     feed.run_to_end(ev, f"{out}/checkpoint", reopen_alert_sink(spark, out), "append")
     try:
