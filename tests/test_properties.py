@@ -104,3 +104,13 @@ def test_hot_folio_totals_stay_exact_under_skew_splitting(spark):
     for _, fid, amount in payments:
         want[fid][2] += amount
     assert got == {f: tuple(v) for f, v in want.items()}
+
+
+def test_cli_lists_and_runs_a_job(spark, tmp_path):
+    from stayledger.cli import jobs, main
+
+    assert "owing_folios" in jobs() and "stream_folio_balance" in jobs()
+    out = str(tmp_path / "owing")
+    assert main(["owing_folios", f"{data_root()}/sf0.001", out]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(out).dropDuplicates(
+        ["folio_id"]).count() > 0
