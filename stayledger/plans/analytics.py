@@ -10,6 +10,7 @@ from stayledger.sources.tables import Tables
 
 
 def top_folios_by_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred folios with the largest charge totals, ranked, to watch hot accounts."""
     t = Tables(spark, data_dir)
     return ops.top_folios_by_charges(t.desk_event)
 
@@ -25,6 +26,7 @@ FROM r WHERE rank <= 100
 
 
 def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event source: events, late events (over an hour), largest delay and late share."""
     t = Tables(spark, data_dir)
     return ops.event_lateness_profile(t.desk_event)
 
@@ -42,10 +44,12 @@ FROM e GROUP BY source
 
 
 def approx_distinct_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folios and estimated distinct guests (with companions) per hotel and arrival month."""
     t = Tables(spark, data_dir)
     return ops.approx_distinct_guests(t.folio)
 
 
 def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of billable days per hotel."""
     t = Tables(spark, data_dir)
     return ops.approx_stay_quantiles(t.folio, t.hotel, t.company)

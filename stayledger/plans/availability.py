@@ -21,6 +21,7 @@ _LIVE = ("status IS DISTINCT FROM 'cancel' AND check_in IS NOT NULL "
 
 
 def double_booked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of live bookings holding the same room at colliding times."""
     t = Tables(spark, data_dir)
     return ops.double_booked_pairs(t.booking)
 
@@ -42,6 +43,7 @@ def _ts(value: dt.datetime):
 def available_rooms(spark: SparkSession, data_dir: str,
                     stay: tuple[dt.datetime, dt.datetime] = DEFAULT_STAY,
                     hotel_id: int | None = None) -> DataFrame:
+    """Rooms free for ``stay`` (in ``hotel_id``, or chain-wide) with no colliding live booking."""
     t = Tables(spark, data_dir)
     return ops.available_rooms(t.room, t.booking, _ts(stay[0]), _ts(stay[1]), hotel_id)
 
@@ -57,6 +59,7 @@ WHERE room_id NOT IN (
 
 def availability_calendar(spark: SparkSession, data_dir: str,
                           nights: tuple[dt.date, dt.date] = DEFAULT_NIGHTS) -> DataFrame:
+    """Rooms, free rooms and blocked rooms per hotel for each night of ``nights``."""
     t = Tables(spark, data_dir)
     return ops.availability_calendar(t.room, t.booking, nights[0], nights[1])
 
@@ -83,6 +86,7 @@ FROM h CROSS JOIN n LEFT JOIN bc ON bc.hotel_id = h.hotel_id AND bc.night = n.ni
 
 
 def booking_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each room's live bookings merged into continuous occupied blocks."""
     t = Tables(spark, data_dir)
     return ops.booking_blocks(t.booking).select(
         "room_id", "block_start", "block_end", "bookings")

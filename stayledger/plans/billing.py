@@ -51,6 +51,7 @@ FROM ({_BALANCE_SQL}) b WHERE amount_balance > 0
 
 
 def folio_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and total of the payments registered against every folio."""
     t = Tables(spark, data_dir)
     return ops.folio_payments(t.folio, t.payment)
 
@@ -63,6 +64,7 @@ FROM folio f LEFT JOIN ({_PAID_SQL}) p USING (folio_id)
 
 
 def folio_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored total, payments and balance of every folio."""
     t = Tables(spark, data_dir)
     return ops.folio_balance(t.folio, t.payment)
 
@@ -73,6 +75,7 @@ SELECT folio_id, amount_total, amount_payments, amount_balance FROM ({_BALANCE_S
 
 
 def refresh_folio_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every folio re-totaled from its distinct lines, with payments and balance."""
     t = Tables(spark, data_dir)
     return ops.refresh_folio_totals(t.folio, t.folio_line, t.payment)
 
@@ -92,6 +95,7 @@ FROM x
 
 
 def stale_totals_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folios whose stored amounts differ from the totals of their lines."""
     t = Tables(spark, data_dir)
     return ops.stale_totals_audit(t.folio, t.folio_line)
 
@@ -111,6 +115,7 @@ WHERE stored_untaxed IS DISTINCT FROM lines_untaxed OR stored_tax IS DISTINCT FR
 
 
 def payment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each folio's payments as detail rows plus one total row per folio."""
     t = Tables(spark, data_dir)
     return ops.payment_ledger(t.payment)
 
@@ -126,6 +131,7 @@ FROM payment WHERE folio_id IS NOT NULL GROUP BY folio_id
 
 
 def company_currency_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment's amount in company currency when foreign, from its last journal item."""
     t = Tables(spark, data_dir)
     return ops.company_currency_amount(t.payment, t.company, t.move_line)
 
@@ -146,6 +152,7 @@ COMPANY_CURRENCY_AMOUNT_SQL = COMPANY_AMOUNT_SQL
 
 
 def non_draft_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that have left the draft state."""
     t = Tables(spark, data_dir)
     return ops.non_draft_payments(t.payment)
 
@@ -157,6 +164,7 @@ FROM payment WHERE state IS DISTINCT FROM 'draft'
 
 
 def receivables_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balances rolled up by currency, company and hotel, with subtotals."""
     t = Tables(spark, data_dir)
     return ops.receivables_rollup(t.folio, t.payment, t.hotel)
 
@@ -177,6 +185,7 @@ GROUP BY GROUPING SETS ((currency, company_id, hotel_id), (currency, company_id)
 
 
 def guest_stay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays, nights, billing and payments of every guest across the chain."""
     t = Tables(spark, data_dir)
     return ops.guest_stay_history(t.folio, t.payment, t.hotel, t.company)
 

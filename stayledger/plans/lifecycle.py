@@ -24,6 +24,7 @@ WHERE (k IN ('charge', 'payment') AND folio_id IS NOT NULL AND amount IS NOT NUL
 
 
 def folio_action_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which front-desk actions each folio allows."""
     t = Tables(spark, data_dir)
     return ops.folio_action_flags(t.folio)
 
@@ -44,6 +45,7 @@ FROM f
 
 
 def folio_edit_locks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which parts of each folio may still be edited in its state."""
     t = Tables(spark, data_dir)
     return ops.folio_edit_locks(t.folio)
 
@@ -85,6 +87,7 @@ FROM folio
 
 
 def reopen_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State changes that set a cancelled folio back to draft."""
     t = Tables(spark, data_dir)
     return ops.reopen_violations(t.desk_event)
 
@@ -101,6 +104,7 @@ WHERE status = 'draft' AND prev_status = 'cancel'
 
 
 def delete_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folios and vehicles that payments or invoices still refer to."""
     t = Tables(spark, data_dir)
     return ops.delete_blockers(t.folio, t.payment, t.vehicle, t.invoice)
 

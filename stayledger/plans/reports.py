@@ -19,6 +19,7 @@ DEFAULT_RANGE = (dt.datetime(2024, 1, 1), dt.datetime(2027, 1, 1))
 
 
 def first_room_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first room line of each folio, with the name of the room it sells."""
     t = Tables(spark, data_dir)
     return ops.first_room_line(t.folio_line, t.room)
 
@@ -33,6 +34,7 @@ FROM f LEFT JOIN r ON r.product_id = f.product_id WHERE rn = 1
 
 
 def companion_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each folio's companions with name, country, birthday and id number."""
     t = Tables(spark, data_dir)
     return ops.companion_roster(t.folio, t.partner)
 
@@ -45,6 +47,7 @@ FROM c LEFT JOIN partner p ON p.partner_id = c.partner_id
 
 
 def localize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guest-document labels in each guest's language, falling back to English."""
     t = Tables(spark, data_dir)
     return ops.localize_labels(t.partner, ops.label_catalog(spark))
 
@@ -55,6 +58,7 @@ def _ts(value: dt.datetime):
 
 def folio_total_report(spark: SparkSession, data_dir: str,
                        between: tuple[dt.datetime, dt.datetime] = DEFAULT_RANGE) -> DataFrame:
+    """Folios staying inside ``between``, with customer and total, plus a total per currency."""
     t = Tables(spark, data_dir)
     return ops.folio_total_report(t.folio, t.partner, _ts(between[0]), _ts(between[1]))
 
@@ -75,6 +79,7 @@ FROM f GROUP BY currency
 
 
 def daily_arrivals_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals, departures and arriving guests per hotel and day."""
     t = Tables(spark, data_dir)
     return ops.daily_arrivals_departures(t.folio)
 
@@ -94,6 +99,7 @@ FROM m GROUP BY hotel_id, day
 
 
 def format_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment amounts and folio totals as display text with their currency label."""
     t = Tables(spark, data_dir)
     return ops.format_money(t.payment, t.folio)
 

@@ -11,6 +11,7 @@ from stayledger.sources.tables import Tables
 
 
 def room_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every room with status, rate, capacity and color, and how many share its status."""
     t = Tables(spark, data_dir)
     return ops.room_status_board(t.room)
 
@@ -67,6 +68,7 @@ FROM room
 
 
 def catalog_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms, hotels and capacity per room category."""
     t = Tables(spark, data_dir)
     return ops.catalog_by_category(t.room)
 

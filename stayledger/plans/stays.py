@@ -21,6 +21,7 @@ from stayledger.sources.tables import Tables
 
 
 def overstay_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra-hours threshold of every folio, through its hotel and company."""
     t = Tables(spark, data_dir)
     return ops.overstay_threshold(t.folio, t.hotel, t.company)
 
@@ -29,6 +30,7 @@ OVERSTAY_THRESHOLD_SQL = THRESHOLD_SQL
 
 
 def folio_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable days of every folio's stay."""
     t = Tables(spark, data_dir)
     return ops.folio_duration(t.folio, t.hotel, t.company)
 
@@ -42,6 +44,7 @@ FROM folio f JOIN th USING (folio_id)
 
 
 def stale_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folios whose stored duration disagrees with the billable-days rule."""
     t = Tables(spark, data_dir)
     return ops.stale_duration_audit(t.folio, t.hotel, t.company)
 
@@ -60,6 +63,7 @@ FROM c WHERE stored_duration IS DISTINCT FROM computed_duration
 
 
 def extra_day_folios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company, how many stays were charged a day more for leftover hours."""
     t = Tables(spark, data_dir)
     return ops.extra_day_folios(t.folio, t.hotel, t.company)
 
@@ -82,6 +86,7 @@ FROM f GROUP BY company_id
 
 
 def room_line_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity of every line from its own dates, missing dates taken as now."""
     t = Tables(spark, data_dir)
     return ops.room_line_nights(t.folio_line, t.folio, t.hotel, t.company, now_col())
 
@@ -102,6 +107,7 @@ FROM d
 
 
 def default_line_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's dates filled from the folio or the clock, with their source."""
     t = Tables(spark, data_dir)
     return ops.default_line_dates(t.folio_line, t.folio, now_col())
 
@@ -120,11 +126,13 @@ FROM l LEFT JOIN folio f USING (folio_id)
 
 
 def default_checkin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check-in time each hotel would propose now."""
     t = Tables(spark, data_dir)
     return ops.default_checkin(t.hotel, now_col())
 
 
 def default_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkout time each hotel would propose now."""
     t = Tables(spark, data_dir)
     return ops.default_checkout(t.hotel, now_col())
 

@@ -170,35 +170,42 @@ def _source(data_dir: str) -> str:
 
 
 def stream_folio_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running folio balances from the event table read as a stream."""
     return folio_balance_stream(spark, _source(data_dir),
                                 new_run_dir(spark, "stream_folio_balance"))
 
 
 def stream_room_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest status of every room from the event table read as a stream."""
     return room_status_stream(spark, _source(data_dir), new_run_dir(spark, "stream_room_status"))
 
 
 def stream_folio_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest state of every folio from the event table read as a stream."""
     return folio_state_stream(spark, _source(data_dir), new_run_dir(spark, "stream_folio_state"))
 
 
 def stream_hourly_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges per hotel and hour from the event table read as a stream."""
     return hourly_charges_stream(spark, _source(data_dir),
                                  new_run_dir(spark, "stream_hourly_charges"))
 
 
 def stream_reopen_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for reopened cancelled folios from the event table read as a stream."""
     return reopen_alerts_stream(spark, _source(data_dir),
                                 new_run_dir(spark, "stream_reopen_alerts"))
 
 
 def stream_dirty_rooms_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms per hotel currently available, occupied and dirty, from the status stream."""
     statuses = room_status_stream(spark, _source(data_dir),
                                   new_run_dir(spark, "stream_dirty_rooms_by_hotel"))
     return dirty_rooms_by_hotel(statuses, Tables(spark, data_dir).room)
 
 
 def desk_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean event table ingested from the raw event table."""
     return ingest_events(spark, _source(data_dir), new_run_dir(spark, "desk_event_ingest"))
 
 
