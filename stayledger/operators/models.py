@@ -81,16 +81,20 @@ def folio_features(folio: DataFrame, folio_line: DataFrame, booking: DataFrame,
     )
 
 
-def _pipeline(reg: float) -> Pipeline:
+def encoder() -> Pipeline:
+    """Category indexing, one-hot encoding and assembly into ``features``."""
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep")
            for c in CATEGORICAL]
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                         outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=NUMERIC + [f"{c}_v" for c in CATEGORICAL],
                           outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, tol=1e-5,
-                            regParam=reg, elasticNetParam=0.0, standardization=True)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    return Pipeline(stages=[*idx, ohe, vec])
+
+
+def classifier(reg: float = 0.01) -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, tol=1e-5,
+                              regParam=reg, elasticNetParam=0.0, standardization=True)
 
 
 def held_out(features: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, DataFrame]:
@@ -101,16 +105,18 @@ def held_out(features: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, D
 
 
 def fit(train: DataFrame, reg: float = 0.01) -> PipelineModel:
-    return _pipeline(reg).fit(train)
+    """Encoder and classifier fitted on ``train`` (feature rows with ``label``)."""
+    return Pipeline(stages=[*encoder().getStages(), classifier(reg)]).fit(train)
 
 
-def area_under_roc(model: PipelineModel, test: DataFrame) -> float:
+def area_under_roc(model, test: DataFrame) -> float:
+    """Area under the ROC curve of ``model`` on ``test``."""
     ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                        metricName="areaUnderROC")
     return float(ev.evaluate(model.transform(test)))
 
 
-def score_open(model: PipelineModel, features: DataFrame) -> DataFrame:
+def score_open(model, features: DataFrame) -> DataFrame:
     """Risk of cancellation of every open folio, with a band for the front desk."""
     scored = model.transform(features.where(F.col("state").isin(*OPEN)))
     risk = vector_to_array(F.col("probability"))[1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,17 +22,21 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str,
     t = Tables(spark, data_dir)
     run = run_dir or new_run_dir(spark, "cancellation_risk_model")
     feats = ops.folio_features(t.folio, t.folio_line, t.booking, t.partner)
-    write_snapshot(feats, run, "features")
-    feats = read_snapshot(spark, run, "features")
-    train, test = ops.held_out(feats)
-    auc = ops.area_under_roc(ops.fit(train), test)
+    closed = feats.where(F.col("state").isin(*ops.CLOSED))
+    # The encoders learn only category lists (hotels, currencies), never labels,
+    # so they are fitted once on every closed folio and shared by both fits.
+    enc = ops.encoder().fit(closed)
+    write_snapshot(enc.transform(feats), run, "features")
+    encoded = read_snapshot(spark, run, "features")
+    train, test = ops.held_out(encoded)
+    auc = ops.area_under_roc(ops.classifier().fit(train), test)
     # The published model learns from every closed folio; the split above
     # only measures how well the method generalizes.
-    model = ops.fit(feats.where(F.col("state").isin(*ops.CLOSED)))
+    model = PipelineModel(stages=[*enc.stages, ops.classifier().fit(
+        encoded.where(F.col("state").isin(*ops.CLOSED)))])
     model.write().save(f"{run}/model")
     sizes = train.select(F.lit("train").alias("split")).unionByName(
         test.select(F.lit("test").alias("split"))).groupBy("split").count()
-    metrics = sizes.withColumn("held_out_auc", F.lit(auc))
-    write_snapshot(metrics, run, "metrics")
-    write_snapshot(ops.score_open(model, feats), run, "scores")
+    write_snapshot(sizes.withColumn("held_out_auc", F.lit(auc)), run, "metrics")
+    write_snapshot(ops.score_open(model.stages[-1], encoded), run, "scores")
     return read_snapshot(spark, run, "scores")
