@@ -44,9 +44,10 @@ def is_known_zone(tz: Column) -> Column:
 
 def parse_loose_stamp(text: Column) -> Column:
     """Parse ``y-M-d H:m:s`` text (padding optional) to TIMESTAMP_NTZ; NULL if invalid."""
-    parts = [F.regexp_extract(text, LOOSE_STAMP, i) for i in range(1, 7)]
     ok = text.rlike(LOOSE_STAMP)
-    y, mo, d, h, mi, s = [p.cast("int") for p in parts]
+    # The pattern check above guarantees six numeric fields split by - : and blank.
+    parts = F.split(text, "[- :]")
+    y, mo, d, h, mi, s = [parts.getItem(i).cast("int") for i in range(6)]
     return F.when(
         ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(8,6)"))
     )
