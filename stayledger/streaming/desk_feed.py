@@ -101,7 +101,7 @@ def run_to_end(stream_df: DataFrame, checkpoint: str, sink, output_mode: str = "
     return max(batches) if batches else None
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as err:
@@ -122,13 +122,13 @@ def latest_per_key(spark: SparkSession, out: str, keys: list[str],
     for the newest batch id.
     """
     values = [c for c in schema.fieldNames() if c not in keys]
-    current = _read_or_none(spark, f"{out}/current", T.StructType(
+    current = read_or_none(spark, f"{out}/current", T.StructType(
         list(schema.fields) + [T.StructField("upto", T.LongType())]))
     upto = -1
     if current is not None:
         upto = current.agg(F.max("upto")).first()[0]
         current = current.where(F.col("upto") == upto).drop("upto")
-    log = _read_or_none(spark, f"{out}/updates", T.StructType(
+    log = read_or_none(spark, f"{out}/updates", T.StructType(
         list(schema.fields) + [T.StructField("batch", T.LongType())]))
     newer = None if log is None else log.where(F.col("batch") > upto)
     if newer is None:

@@ -112,21 +112,50 @@ def reopen_alerts_stream(spark: SparkSession, source: str, out: str,
     s = feed.event_stream(spark, source, max_files_per_trigger)
     ev = feed.once_per_event(feed.valid_of_kind(s, "state")).select(
         "folio_id", "event_id", "event_ts", "status")
-    feed.run_to_end(ev, f"{out}/checkpoint", reopen_alert_sink(spark, out), "append")
-    try:
-        touched = spark.read.parquet(f"{out}/touched")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return empty_frame(spark, T.StructType([
-            T.StructField("folio_id", T.LongType()), T.StructField("event_id", T.LongType()),
-            T.StructField("event_ts", T.TimestampType()),
-            T.StructField("prev_event_id", T.LongType()),
-            T.StructField("prev_event_ts", T.TimestampType())]))
-    latest = touched.groupBy("folio_id").agg(F.max("batch").alias("batch"))
-    alerts = spark.read.parquet(f"{out}/alerts")
-    return alerts.join(latest, ["folio_id", "batch"]).select(
-        "folio_id", "event_id", "event_ts", "prev_event_id", "prev_event_ts")
+    last = feed.run_to_end(ev, f"{out}/checkpoint", reopen_alert_sink(spark, out), "append")
+    return current_alerts(spark, out, last)
+
+
+ALERT_SCHEMA = T.StructType([
+    T.StructField("folio_id", T.LongType()), T.StructField("event_id", T.LongType()),
+    T.StructField("event_ts", T.TimestampType()),
+    T.StructField("prev_event_id", T.LongType()),
+    T.StructField("prev_event_ts", T.TimestampType())])
+
+
+def current_alerts(spark: SparkSession, out: str, last_batch: int | None = None) -> DataFrame:
+    """The current alert set, folded into ``<out>/current/upto=<batch>``.
+
+    A folio's alerts are those of the latest batch that touched it; the fold
+    reads the newest snapshot and only the batches after it.
+    """
+    with_upto = T.StructType(list(ALERT_SCHEMA.fields) + [T.StructField("upto", T.LongType())])
+    current = feed.read_or_none(spark, f"{out}/current", with_upto)
+    upto = -1
+    if current is not None:
+        upto = current.agg(F.max("upto")).first()[0]
+        current = current.where(F.col("upto") == upto).drop("upto")
+    touched = feed.read_or_none(spark, f"{out}/touched", T.StructType([
+        T.StructField("folio_id", T.LongType()), T.StructField("batch", T.LongType())]))
+    newer = None if touched is None else touched.where(F.col("batch") > upto)
+    if newer is None:
+        last = None
+    elif last_batch is not None and last_batch > upto:
+        last = last_batch
+    else:
+        last = newer.agg(F.max("batch")).first()[0]
+    if last is None:
+        return current if current is not None else empty_frame(spark, ALERT_SCHEMA)
+    latest = newer.groupBy("folio_id").agg(F.max("batch").alias("batch"))
+    alerts = spark.read.schema(T.StructType(list(ALERT_SCHEMA.fields) + [
+        T.StructField("batch", T.LongType())])).parquet(f"{out}/alerts").where(
+        F.col("batch") > upto)
+    fresh = alerts.join(latest, ["folio_id", "batch"]).select(*ALERT_SCHEMA.fieldNames())
+    kept = None if current is None else current.join(latest.select("folio_id"), "folio_id",
+                                                     "left_anti")
+    folded = fresh if kept is None else kept.unionByName(fresh)
+    folded.write.mode("overwrite").parquet(f"{out}/current/upto={last}")
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/current/upto={last}")
 
 
 # ---- ingestion --------------------------------------------------------------
