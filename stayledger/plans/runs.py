@@ -99,11 +99,14 @@ def extend_stay_run(spark: SparkSession, data_dir: str, ids: DataFrame | None =
     new_lines = merge_by_key(t.folio_line, lines, "line_id")
     write_snapshot(new_folio, run, "folio")
     write_snapshot(new_lines, run, "folio_line")
-    folio_after = read_snapshot(spark, run, "folio")
-    lines_after = read_snapshot(spark, run, "folio_line").dropDuplicates(["line_id"])
+    batch = ids.select("folio_id").distinct()
+    folio_after = read_snapshot(spark, run, "folio").join(batch, "folio_id", "left_semi")
+    # Only the batch's lines are counted, not the whole new line table.
+    lines_after = read_snapshot(spark, run, "folio_line").join(
+        batch, "folio_id", "left_semi").dropDuplicates(["line_id"])
     per_folio = lines_after.groupBy("folio_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("qty").cast("long").alias("total_qty"))
-    out = (folio_after.join(ids.select("folio_id").distinct(), "folio_id", "left_semi")
+    out = (folio_after
            .join(per_folio, "folio_id", "left")
            .select("folio_id", "checkout_date", "duration",
                    F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
@@ -147,11 +150,14 @@ def registration_card_run(spark: SparkSession, data_dir: str, ids: DataFrame | N
     new_folio = lifecycle.mark_registration_sent(t.folio, ids)
     write_snapshot(new_folio, run, "folio")
     write_snapshot(new_lines, run, "folio_line")
-    folio_after = read_snapshot(spark, run, "folio")
-    lines_after = read_snapshot(spark, run, "folio_line").dropDuplicates(["line_id"])
+    batch = ids.select("folio_id").distinct()
+    folio_after = read_snapshot(spark, run, "folio").join(batch, "folio_id", "left_semi")
+    # Only the batch's lines are counted, not the whole new line table.
+    lines_after = read_snapshot(spark, run, "folio_line").join(
+        batch, "folio_id", "left_semi").dropDuplicates(["line_id"])
     per_folio = lines_after.groupBy("folio_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("qty").cast("long").alias("total_qty"))
-    out = (folio_after.join(ids.select("folio_id").distinct(), "folio_id", "left_semi")
+    out = (folio_after
            .join(per_folio, "folio_id", "left")
            .select("folio_id", "checkout_date", "duration",
                    F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
