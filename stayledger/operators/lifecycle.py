@@ -92,7 +92,8 @@ def settlement_due(folio: DataFrame, payment: DataFrame, ids: DataFrame) -> Data
     """Proposed inbound payments from the guest for folios in ``ids`` whose balance is above 0."""
     f = folio.join(ids.select("folio_id").distinct(), "folio_id", "left_semi").select(
         "folio_id", "partner_id", "amount_untaxed", "amount_tax")
-    return with_balance(f, payment).where(F.col("amount_balance") > 0).select(
+    mine = payment.join(f.select("folio_id"), "folio_id", "left_semi")
+    return with_balance(f, mine).where(F.col("amount_balance") > 0).select(
         "folio_id", "partner_id", F.lit("inbound").alias("payment_type"),
         F.col("amount_balance").alias("amount"), F.lit("draft").alias("state"))
 

@@ -135,7 +135,9 @@ def checkout(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame,
 
 def amounts_due(folio_after: DataFrame, payment: DataFrame) -> DataFrame:
     """Balance of each folio after the change and the amount due when above 0."""
-    paid = payments_by_folio(payment).drop("payment_count")
+    # Only the payments of these folios are summed, not the whole table.
+    mine = payment.join(folio_after.select("folio_id").distinct(), "folio_id", "left_semi")
+    paid = payments_by_folio(mine).drop("payment_count")
     bal = (F.col("amount_untaxed") + F.col("amount_tax")
            - F.coalesce("amount_payments", F.lit(0).cast(MONEY_TYPE))).cast(MONEY_TYPE)
     return folio_after.join(paid, "folio_id", "left").withColumn(
