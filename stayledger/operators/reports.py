@@ -197,8 +197,12 @@ def payment_receipts(payment: DataFrame, folio: DataFrame, partner: DataFrame,
     ``payment``).
     """
     pay_all = payment if all_payments is None else all_payments
-    bal = with_balance(folio.select("folio_id", F.col("name").alias("folio_name"),
-                                    "amount_untaxed", "amount_tax"), pay_all).select(
+    # Balances only for the folios these payments belong to.
+    theirs = payment.where(F.col("folio_id").isNotNull()).select("folio_id").distinct()
+    pay_all = pay_all.join(theirs, "folio_id", "left_semi")
+    bal = with_balance(folio.join(theirs, "folio_id", "left_semi").select(
+        "folio_id", F.col("name").alias("folio_name"), "amount_untaxed", "amount_tax"),
+        pay_all).select(
         "folio_id", "folio_name", "amount_untaxed", "amount_tax",
         F.col("amount_balance").alias("folio_balance"))
     p = partner.select("partner_id", F.col("name").alias("partner_name"), "street", "city",
