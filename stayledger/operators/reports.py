@@ -177,7 +177,8 @@ def registration_cards(folio: DataFrame, folio_line: DataFrame, partner: DataFra
     """One card per folio: guest, stay, first room and rate, number of adults."""
     p = partner.select(F.col("partner_id"), F.col("name").alias("guest_name"), "country",
                        "birthday_date", "vat", "street", "city", "phone", "email", "lang")
-    first = first_room_line(folio_line, room).select(
+    theirs = folio_line.join(folio.select("folio_id").distinct(), "folio_id", "left_semi")
+    first = first_room_line(theirs, room).select(
         "folio_id", "room_name", F.col("price_unit").alias("rate"))
     j = folio.join(p, "partner_id", "left").join(first, "folio_id", "left")
     return j.select(

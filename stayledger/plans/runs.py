@@ -239,7 +239,8 @@ def restaurant_order_run(spark: SparkSession, data_dir: str, ids: DataFrame | No
     run = run_dir or new_run_dir(spark, "restaurant_order_run")
     f = t.folio.join(ids.select("folio_id").distinct(), "folio_id", "left_semi").select(
         "folio_id", "partner_id")
-    first = reports.first_room_lines(t.folio_line).select(
+    theirs = t.folio_line.join(f.select("folio_id"), "folio_id", "left_semi")
+    first = reports.first_room_lines(theirs).select(
         "folio_id", F.col("product_id").alias("room_product_id"), F.lit(True).alias("_has"))
     j = f.join(first, "folio_id", "left")
     has = F.coalesce("_has", F.lit(False))
