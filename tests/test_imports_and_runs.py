@@ -281,3 +281,21 @@ def test_link_job_writes_table_and_rerun_adds_nothing(spark, sf001):
     again = billing_jobs.link_payments_to_invoices(spark, sf001, earlier=first)
     assert spark_rows(first) == spark_rows(again)
     assert first.count() > 0
+
+
+def test_partial_checkout_leaves_other_rows_unchanged(spark, sf001):
+    folio = read_table(spark, sf001, "folio")
+    line = read_table(spark, sf001, "folio_line")
+    ids = folio.where(F.col("checkout_date").isNotNull()).orderBy("folio_id").limit(3).select(
+        "folio_id")
+    picked = {r.folio_id for r in ids.collect()}
+    run_dir = tempfile.mkdtemp(prefix="partial-checkout-") + "/run"
+    out = runs.checkout_run(spark, sf001, ids=ids, now=dt.datetime(2026, 12, 31, 10),
+                            run_dir=run_dir)
+    assert {r.folio_id for r in out.collect()} == picked
+    new_folio = spark.read.parquet(f"{run_dir}/folio")
+    others = F.col("folio_id").isin(*picked)
+    assert spark_rows(new_folio.where(~others)) == spark_rows(folio.where(~others))
+    assert new_folio.where(others & (F.col("hotel_policy") != "picking")).count() == 0
+    new_line = spark.read.parquet(f"{run_dir}/folio_line")
+    assert spark_rows(new_line.where(~others)) == spark_rows(line.where(~others))
