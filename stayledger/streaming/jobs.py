@@ -90,22 +90,32 @@ def reopen_alert_sink(spark: SparkSession, out: str):
     replayed batch rewrites the same files.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("folio_id"), F.lit(HISTORY_BUCKETS))
-        # One file per bucket: shuffle by bucket before the partitioned write.
-        batch.withColumn("fbucket", bucket).repartition("fbucket").write.mode(
-            "overwrite").partitionBy("fbucket").parquet(f"{out}/events/batch={batch_id}")
-        touched = batch.select("folio_id").distinct()
-        touched.write.mode("overwrite").parquet(f"{out}/touched/batch={batch_id}")
-        touched = spark.read.parquet(f"{out}/touched/batch={batch_id}")
-        buckets = [r[0] for r in touched.select(bucket).distinct().collect()]
-        history = (spark.read.parquet(f"{out}/events")
-                   .where(F.col("fbucket").isin(*buckets))
-                   .drop("batch", "fbucket")
-                   .join(touched, "folio_id", "left_semi").dropDuplicates(["event_id"]))
-        _alerts_for(history).write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
+        # The batch feeds three writes; keep it instead of recomputing it.
+        batch = batch.persist()
+        try:
+            _write_alert_batch(spark, out, batch, batch_id)
+        finally:
+            batch.unpersist()
     return write
 
 
+def _write_alert_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> None:
+    """Store one batch of state events and re-derive the touched folios' alerts."""
+    bucket = F.pmod(F.xxhash64("folio_id"), F.lit(HISTORY_BUCKETS))
+    # One file per bucket: shuffle by bucket before the partitioned write.
+    batch.withColumn("fbucket", bucket).repartition("fbucket").write.mode(
+        "overwrite").partitionBy("fbucket").parquet(f"{out}/events/batch={batch_id}")
+    touched = batch.select("folio_id").distinct()
+    touched.write.mode("overwrite").parquet(f"{out}/touched/batch={batch_id}")
+    touched = spark.read.parquet(f"{out}/touched/batch={batch_id}")
+    buckets = [r[0] for r in touched.select(bucket).distinct().collect()]
+    history = (spark.read.parquet(f"{out}/events")
+               .where(F.col("fbucket").isin(*buckets))
+               .drop("batch", "fbucket")
+               .join(touched, "folio_id", "left_semi").dropDuplicates(["event_id"]))
+    _alerts_for(history).write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
+
+
 def reopen_alerts_stream(spark: SparkSession, source: str, out: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for cancelled folios set back to draft, as events stream in."""
@@ -165,10 +175,15 @@ def ingest_sink(out: str):
     cols = SCHEMAS["desk_event"].fieldNames()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(
-            f"{out}/clean/batch={batch_id}")
-        batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{out}/quarantine/batch={batch_id}")
+        # Both writes read the same batch; keep it instead of recomputing it.
+        batch = batch.persist()
+        try:
+            batch.where(F.col("reason").isNull()).select(*cols).write.mode(
+                "overwrite").parquet(f"{out}/clean/batch={batch_id}")
+            batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+                f"{out}/quarantine/batch={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 
