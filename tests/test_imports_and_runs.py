@@ -254,11 +254,11 @@ def test_integrity_report_quarantines_orphans(spark):
     assert report["payment.folio_id"] == (2, 1)
     assert report["move_line.payment_id"] == (1, 1)
     assert report["invoice.vehicle_id"] == (0, 0)
-    run = sorted(os.listdir(f"{spark.conf.get('spark.checkpoint.dir')}/data_integrity_report"),
-                 key=lambda n: os.path.getmtime(
-                     f"{spark.conf.get('spark.checkpoint.dir')}/data_integrity_report/{n}"))[-1]
-    quarantined = spark.read.parquet(
-        f"{spark.conf.get('spark.checkpoint.dir')}/data_integrity_report/{run}/quarantine/rows")
+    from stayledger.session import work_dir
+
+    base = f"{work_dir(spark).removeprefix('file:')}/data_integrity_report"
+    run = sorted(os.listdir(base), key=lambda n: os.path.getmtime(f"{base}/{n}"))[-1]
+    quarantined = spark.read.parquet(f"{base}/{run}/quarantine/rows")
     got = {(r.relation, r.row_key) for r in quarantined.collect()}
     assert got == {("hotel.company_id", 2), ("booking.room_id", 2), ("booking.folio_id", 2),
                    ("payment.folio_id", 2), ("move_line.payment_id", 1)}
