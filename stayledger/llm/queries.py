@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.llm.mixing import mix_sources
 from stayledger.llm.near_duplicates import near_duplicate_groups
 from stayledger.llm.tables import read
 
@@ -11,3 +12,8 @@ from stayledger.llm.tables import read
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and which one of each group to keep."""
     return near_duplicate_groups(read(spark, data_dir, "documents"), threshold=0.85)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix with source weights 1, 2, 3, ... takes."""
+    return mix_sources(read(spark, data_dir, "documents"))
