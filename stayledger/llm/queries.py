@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stayledger.llm.decontamination import find_items
 from stayledger.llm.mixing import mix_sources
 from stayledger.llm.near_duplicates import near_duplicate_groups
 from stayledger.llm.tables import read
@@ -17,3 +19,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix with source weights 1, 2, 3, ... takes."""
     return mix_sources(read(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat benchmark items, and which items."""
+    found = find_items(read(spark, data_dir, "documents").select("doc_id", "text"),
+                       read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
