@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.llm.decontamination import find_items
+from stayledger.llm.fingerprints import as_text, hashes, likeness, winnow, with_next
 from stayledger.llm.mixing import mix_sources
 from stayledger.llm.near_duplicates import near_duplicate_groups
 from stayledger.llm.tables import read
@@ -29,3 +30,26 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winnowed fingerprints of every document and of an edited copy of it.
+
+    The edited copy has its second half replaced by the start of the next
+    document. How alike the fingerprints are shows what an edit leaves of them.
+    """
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    texts = (
+        with_next(read(spark, data_dir, "documents"), "own", lambda df: winnow(df, "text", "own"))
+        .withColumn("n_chars", F.char_length("text").cast("long"))
+        .withColumn("edited", F.concat(
+            F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int")),
+            F.substring("next_text", F.lit(1), half)))
+        .withColumn("own_set", hashes(F.col("own")))
+        .withColumn("edited_sha256", F.sha2("edited", 256)))
+    changed = winnow(texts, "edited", "changed")
+    return changed.select(
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
+        as_text(F.col("changed")).alias("edited_fingerprint"),
+        likeness(F.col("own_set"), hashes(F.col("changed"))).alias("near_edited"),
+        likeness(F.col("own_set"), hashes(F.col("next_own"))).alias("near_next"))
