@@ -100,7 +100,7 @@ def with_next(docs: DataFrame, derived: str, derive: Callable[[DataFrame], DataF
     Documents are dealt out and put in order in blocks of ids; only the first of
     each block takes part in joining the blocks.
     """
-    block = F.when(F.col("doc_id").isNotNull(), F.floor(F.col("doc_id") / BLOCK_IDS))
+    block = F.floor(F.coalesce("doc_id", F.lit(-(1 << 62))) / BLOCK_IDS)
     texts = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     ).withColumn("block", block)
@@ -112,31 +112,28 @@ def with_next(docs: DataFrame, derived: str, derive: Callable[[DataFrame], DataF
     first = texts.groupBy("block").agg(F.min(F.struct("doc_id", "text")).alias("first"))
     heads = derive(
         _next_block(first.select("block")).alias("n")
-        .join(first.alias("f"), F.expr("n.next_block <=> f.block"))
+        .join(first.alias("f"), F.expr("n.next_block = f.block"))
         .select("n.block", "first.text"))
     heads = heads.select("block", F.struct("text", derived).alias("head"))
     return (
-        followed.alias("d").join(heads.alias("n"), F.expr("d.block <=> n.block"), "left")
+        followed.alias("d").join(heads.alias("n"), F.expr("d.block = n.block"), "left")
         .select("doc_id", "text", derived, F.coalesce("next_text", "head.text").alias("next_text"),
                 F.coalesce(f"next_{derived}", f"head.{derived}").alias(f"next_{derived}")))
 
 
 def _next_block(blocks: DataFrame, group: int = 4096) -> DataFrame:
-    """(block, next_block), the largest followed by the smallest, which may be NULL.
+    """(block, next_block), the largest followed by the smallest.
 
     Blocks are ordered within groups, then only the smallest of each group.
     """
     grouped = blocks.withColumn("group", F.floor(F.col("block") / group))
     inside = Window.partitionBy("group").orderBy("block")
     heads = grouped.groupBy("group").agg(F.min("block").alias("head"))
-    over = Window.orderBy(F.col("group").asc_nulls_first())
+    over = Window.orderBy("group")
     everything = over.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     following = heads.select(
-        "group", F.row_number().over(over).alias("turn"), F.count("*").over(everything).alias("groups"),
-        F.lead("head").over(over).alias("next_head"), F.first("head").over(everything).alias("smallest"))
-    following = following.select("group", F.when(
-        F.col("turn") < F.col("groups"), F.col("next_head")).otherwise(F.col("smallest")).alias("next_head"))
+        "group", F.coalesce(F.lead("head").over(over), F.min("head").over(everything)).alias("next_head"))
     return (
-        grouped.select("*", F.lead("block").over(inside).alias("inner_next")).alias("b")
-        .join(following.alias("g"), F.expr("b.group <=> g.group"))
+        grouped.select("*", F.lead("block").over(inside).alias("inner_next"))
+        .join(following, "group")
         .select("block", F.coalesce("inner_next", "next_head").alias("next_block")))
