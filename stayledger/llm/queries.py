@@ -9,6 +9,7 @@ from stayledger.llm.decontamination import find_items
 from stayledger.llm.fingerprints import as_text, hashes, likeness, winnow, with_next
 from stayledger.llm.mixing import mix_sources
 from stayledger.llm.near_duplicates import near_duplicate_groups
+from stayledger.llm.substrings import remove_repeats
 from stayledger.llm.tables import read
 
 
@@ -53,3 +54,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         as_text(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own_set"), hashes(F.col("changed"))).alias("near_edited"),
         likeness(F.col("own_set"), hashes(F.col("next_own"))).alias("near_next"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occur earlier."""
+    left = remove_repeats(read(spark, data_dir, "documents"), ["doc_id"])
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
