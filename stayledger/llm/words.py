@@ -38,6 +38,11 @@ def powers(n: int) -> np.ndarray:
     return _powers[:n]
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES
                 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, row offsets) of runs of whole texts of about ``limit`` bytes.
