@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stayledger.llm import words
 
@@ -118,16 +119,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int,
 
 
 def score_texts(docs: DataFrame, weights: np.ndarray, bias: float, extract: Indicators) -> DataFrame:
-    """(doc_id, score): the logistic function of the summed weights of each text's buckets."""
-    weights = weights.astype(np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    """``docs`` with ``score``: the logistic function of the summed weights of each text's buckets."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+    own = [c for c in docs.columns if c != "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            margins = np.array([shared.value[b].sum(dtype=np.float64) for b in extract(batch.column(1))])
+            margins = np.array([shared.value[b].sum(dtype=np.float64) for b in extract(batch.columns[-1])])
             scores = 1 / (1 + np.exp(-np.clip(margins + bias, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())],
-                                             ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())],
+                                             [*own, "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        score, "doc_id long, score double")
+    schema = T.StructType([*(docs.schema[c] for c in own), T.StructField("score", T.DoubleType())])
+    return docs.select(*(F.col(f"`{c}`") for c in own), F.col("text").cast("string").alias("scored")
+                       ).mapInArrow(score, schema)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.llm.tables import saved
@@ -22,7 +22,7 @@ TABLE_WORDS = 1 << 14
 PART_ROWS = 20_000
 
 
-def word_count(text) -> F.Column:
+def word_count(text: Column) -> Column:
     """The number of runs of characters other than space and tab to carriage return."""
     return F.coalesce(
         F.regexp_count(text.cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

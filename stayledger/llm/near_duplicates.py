@@ -3,9 +3,9 @@
 Two documents are linked when their sets of word shingles have a Jaccard
 similarity of at least ``threshold``; linked documents form groups.
 
-* Each set gets a signature of ``SYMBOLS`` 16-bit MinHash values. For a pair at
-  the threshold 0.85, more than ``MAX_ERRORS`` of them differ with a probability
-  of about three in a million.
+* Each set gets a signature of ``SYMBOLS`` 16-bit MinHash values. More than
+  ``MAX_ERRORS`` of them differ for about one pair in 280,000 with a similarity of
+  0.85, and for one in 7,000 with 0.8.
 * The signature is cut into ``CHUNKS`` chunks. Two signatures with at most
   ``MAX_ERRORS`` differing values have a chunk with at most
   ``MAX_ERRORS // CHUNKS`` = 1 of them, so each chunk is indexed once for each

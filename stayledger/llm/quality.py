@@ -88,7 +88,7 @@ def fit(sample: pd.DataFrame, cost: float = 1.0) -> tuple[np.ndarray, float]:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """(doc_id, score) of every row of ``docs`` (doc_id, text, ...); higher is likelier good.
+    """Every row of ``docs`` (doc_id, text, ...) with a ``score`` from 0 to 1, higher if likelier good.
 
     ``labels`` (doc_id, quality) marks some documents 0 or 1; other labels are
     ignored, and at most ``rows`` are used. Only the text decides a score. NULL

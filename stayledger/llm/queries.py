@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.llm.decontamination import find_items
 from stayledger.llm.fingerprints import as_text, hashes, likeness, winnow, with_next
+from stayledger.llm.licences import scan_licences
+from stayledger.llm.main_text import extract_main_text
 from stayledger.llm.mixing import mix_sources
 from stayledger.llm.near_duplicates import near_duplicate_groups
+from stayledger.llm.quality import quality_scores
 from stayledger.llm.substrings import remove_repeats
 from stayledger.llm.tables import read
+from stayledger.llm.toxicity import toxicity_scores
+from stayledger.llm.url_filter import judge_urls
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +65,40 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 20 words that occur earlier."""
     left = remove_repeats(read(spark, data_dir, "documents"), ["doc_id"])
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in every document, and the one that matches best."""
+    return scan_licences(read(spark, data_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read(spark, data_dir, "pages"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to block or allow the URL of every page."""
+    return judge_urls(read(spark, data_dir, "pages"))
+
+
+def _held_out() -> Column:
+    """A fixed quarter of the documents, whose labels no model sees."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def _scores(spark: SparkSession, data_dir: str, score, threshold: float) -> DataFrame:
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score(docs, read(spark, data_dir, "labels").where(~_held_out()))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learnt from three quarters of the labels."""
+    return _scores(spark, data_dir, toxicity_scores, 0.3)
+
+
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learnt from three quarters of the labels."""
+    return _scores(spark, data_dir, quality_scores, 0.7)

@@ -101,7 +101,7 @@ def fit(sample: pd.DataFrame, penalty: float = 1.0, ridge: float = 0.02, steps:
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """(doc_id, score) of every row of ``docs`` (doc_id, text, ...); higher is likelier toxic.
+    """Every row of ``docs`` (doc_id, text, ...) with a ``score`` from 0 to 1, higher if likelier toxic.
 
     ``labels`` (doc_id, toxic) marks some documents 0 or 1; other labels are
     ignored, and at most ``rows`` are used. Only the text decides a score. NULL
