@@ -54,25 +54,26 @@ def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate([*rows, np.zeros(0, np.int64)])
 
 
-def fit(sample: pd.DataFrame, penalty: float = 1.0, ridge: float = 0.02, steps: int = 400
+def fit(sample: pd.DataFrame, penalty: float = 1.0, ridge: float = 0.005, steps: int = 400
         ) -> tuple[np.ndarray, float]:
     """Weights of all buckets and a bias, from rows (label, buckets).
 
     Only buckets that occur clearly more often with one label take part.
     ``penalty`` weighs the squared score changes between texts and their
-    counterfactual copies. With labels of one kind or none, all weights are 0.
+    counterfactual copies. With labels of one kind or none, all weights are 0
+    and the bias alone says toxic, or not.
     """
     label = sample["label"].to_numpy(float)
     weights = np.zeros(BUCKETS)
     if len(set(label)) < 2:
-        return weights, float(np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5)))
+        return weights, 30.0 if label.any() else -30.0
     cuts = [np.flatnonzero(b == -1) for b in sample["buckets"]]
     own = [b[:c[0]] if len(c) else b for b, c in zip(sample["buckets"], cuts, strict=True)]
     pairs = [(b[:c[0]], b[c[0] + 1:]) for b, c in zip(sample["buckets"], cuts, strict=True) if len(c)]
     row, bucket = _flat(own)
     seen = np.stack([np.bincount(bucket, (label == k)[row], BUCKETS) + 0.5 for k in (0, 1)])
     share = seen / np.array([[(label == k).sum() + 1.0] for k in (0, 1)])
-    clear = np.abs(np.log(share[1] / share[0])) / np.sqrt((1 / seen).sum(0)) > 2.5
+    clear = np.abs(np.log(share[1] / share[0])) / np.sqrt((1 / seen).sum(0)) > 3
     clear &= seen.sum(0) > 3
     if pairs:  # names of groups always take part, so that their weights are held together
         clear[np.concatenate([np.setxor1d(a, b) for a, b in pairs])] = True
@@ -105,8 +106,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
 
     ``labels`` (doc_id, toxic) marks some documents 0 or 1; other labels are
     ignored, and at most ``rows`` are used. Only the text decides a score. NULL
-    and empty texts get the score of a text without known words, and without
-    labels of both kinds all scores are equal.
+    and empty texts get the score of a text without known words. Without toxic
+    labels all scores are next to 0.
     """
     weights, bias = fit(labelled_sample(docs, labels, "toxic", rows, _with_swapped))
     return score_texts(docs, weights, bias, beginnings)
