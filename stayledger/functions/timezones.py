@@ -12,9 +12,9 @@ front desk's rules rather than Spark's defaults:
   shifted time.
 
 Zone names are checked against the IANA database as shipped with Python
-(``zoneinfo``), a fixed list of a few hundred names, so the check is a plain
-``IN`` set, never a join or a Python function; a name must also resolve in the
-JVM's own zone database, or the row is left unshifted rather than failing.
+(``zoneinfo``) and the JVM's own list, both read once: a few hundred names, so the
+check is a plain ``IN`` set, never a join, a Python function or a call for a row.
+A name that only one of them knows leaves the time unshifted.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from __future__ import annotations
 import zoneinfo
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SERVER_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -30,16 +30,21 @@ SERVER_FORMAT = "yyyy-MM-dd HH:mm:ss"
 LOOSE_STAMP = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
 
 
+# IANA names that the JVM resolves as fixed offsets but does not list.
+UNLISTED_ZONES = frozenset(("EST", "MST", "HST"))
+
+
 @lru_cache(maxsize=1)
-def iana_zones() -> tuple[str, ...]:
-    return tuple(sorted(zoneinfo.available_timezones()))
+def known_zones() -> tuple[str, ...]:
+    """IANA zone names that Spark can convert."""
+    listed = SparkSession.active().sql(
+        "SELECT reflect('java.time.ZoneId', 'getAvailableZoneIds')").first()[0]
+    return tuple(sorted(zoneinfo.available_timezones()
+                        & (UNLISTED_ZONES | set(listed.strip("[]").split(", ")))))
 
 
 def is_known_zone(tz: Column) -> Column:
-    """An IANA zone name that the JVM's zone database also resolves."""
-    in_iana = F.coalesce(tz.isin(*iana_zones()), F.lit(False))
-    resolves = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), tz).isNotNull()
-    return F.when(in_iana, resolves).otherwise(F.lit(False))
+    return F.coalesce(tz.isin(*known_zones()), F.lit(False))
 
 
 def parse_loose_stamp(text: Column) -> Column:

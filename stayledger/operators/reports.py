@@ -3,7 +3,7 @@ registration cards, receipts, invoice cards and integrity checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,27 +13,20 @@ from stayledger.sources.literals import literal_rows
 
 ROOM_PREFIX = "Habitación: "
 
-# Fixed labels printed on guest documents, with their Spanish translations as
-# the front desk's translation catalog gives them. Labels without an entry
-# print in English.
+# Fixed labels printed on guest documents, and default translations. Labels and
+# languages without an entry print in English.
 DOCUMENT_LABELS = (
     "Register Payment", "Print and Confirm", "Print", "Folio No", "Guest Name",
     "Customer Name", "Check In", "Check Out", "Room No", "Room rate", "Notes",
     "Total amount", "Amount Untaxed", "Amount Tax", "Balance", "Payment Date",
 )
-SPANISH_LABELS = {
-    "Register Payment": "Registrar Pago",
-    "Print and Confirm": "Imprimir y validar",
-    "Print": "Imprimir",
-    "Check Out": "Hora de salida",
-    "Notes": "Notas",
-    "Customer Name": "Nombre del cliente",
-    "Check In": "Entradas",
-    "Folio No": "Folio No",
-    "Room No": "Habitación No",
-    "Guest Name": "Nombre del huesped",
-    "Room rate": "Tarifa habitación",
-    "Total amount": "Cantidad total",
+TRANSLATIONS = {
+    "es": ("Registrar un pago", "Imprimir y confirmar", "Imprimir", "N.º de folio", "Huésped",
+           "Cliente", "Llegada", "Salida", "N.º de habitación", "Precio por noche", "Observaciones",
+           "Importe total", "Importe sin impuestos", "Impuestos", "Saldo", "Fecha de pago"),
+    "fr": ("Enregistrer un paiement", "Imprimer et confirmer", "Imprimer", "N° de dossier", "Hôte",
+           "Client", "Arrivée", "Départ", "N° de chambre", "Prix par nuit", "Remarques",
+           "Montant total", "Montant hors taxes", "Taxes", "Solde", "Date de paiement"),
 }
 
 
@@ -88,34 +81,33 @@ def invoice_line_labels(invoice_line: DataFrame, room: DataFrame) -> DataFrame:
                     .otherwise(F.col("name")).alias("label"))
 
 
-def label_catalog(spark) -> DataFrame:
-    """``(lang, label, text)`` rows of the fixed translation catalog (a few dozen rows)."""
-    rows = [("es", k, v) for k, v in SPANISH_LABELS.items()]
-    return literal_rows(spark, rows, T.StructType([
-        T.StructField("lang", T.StringType()), T.StructField("label", T.StringType()),
-        T.StructField("text", T.StringType())]))
+def label_catalog(spark: SparkSession) -> DataFrame:
+    """(lang, label, text) of the default translations; callers may pass a catalog of their own."""
+    rows = [(lang, label, text) for lang, texts in TRANSLATIONS.items()
+            for label, text in zip(DOCUMENT_LABELS, texts, strict=True)]
+    return literal_rows(spark, rows, T.StructType.fromDDL("lang string, label string, text string"))
 
 
 def localize_labels(partner: DataFrame, catalog: DataFrame,
                     labels: tuple[str, ...] = DOCUMENT_LABELS) -> DataFrame:
-    """Every document label in each guest's language, else in the source text.
+    """Every document label in each language that guests have, else in the source text.
 
-    A locale such as ``es_CO`` uses the ``es_CO`` catalog when present, else
-    the ``es`` one. The catalog is a fixed table of a few dozen rows, so it
-    is broadcast.
+    One row per language and label, (lang, label, text, translated), since guests
+    of one language read the same text. A locale such as ``es_CO`` takes the
+    catalog's ``es_CO`` entry when present, else the ``es`` one; guests without a
+    language read the source text.
     """
-    p = partner.select("partner_id", "lang").withColumn(
+    p = partner.select("lang").distinct().withColumn(
         "label", F.explode(F.array(*[F.lit(x) for x in labels])))
     base = F.lower(F.split(F.trim(F.col("lang")), "_").getItem(0))
-    cat = F.broadcast(catalog)
-    exact = cat.select(F.col("lang").alias("_l1"), F.col("label").alias("_k1"),
-                       F.col("text").alias("_t1"))
-    by_base = cat.select(F.col("lang").alias("_l2"), F.col("label").alias("_k2"),
-                         F.col("text").alias("_t2"))
+    exact = catalog.select(F.col("lang").alias("_l1"), F.col("label").alias("_k1"),
+                           F.col("text").alias("_t1"))
+    by_base = catalog.select(F.col("lang").alias("_l2"), F.col("label").alias("_k2"),
+                             F.col("text").alias("_t2"))
     j = (p.join(exact, (F.col("lang") == F.col("_l1")) & (F.col("label") == F.col("_k1")), "left")
          .join(by_base, (base == F.col("_l2")) & (F.col("label") == F.col("_k2")), "left"))
     text = F.coalesce("_t1", "_t2", "label")
-    return j.select("partner_id", "lang", "label", text.alias("text"),
+    return j.select("lang", "label", text.alias("text"),
                     (F.col("_t1").isNotNull() | F.col("_t2").isNotNull()).alias("translated"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stayledger.functions.money import MONEY_TYPE, line_subtotal, line_tax
 from stayledger.functions.stay import billable_days
 from stayledger.operators.billing import payments_by_folio
-from stayledger.operators.stays import distinct_lines, line_thresholds, with_threshold
+from stayledger.operators.stays import distinct_lines, with_threshold
 
 ONE_DAY = "INTERVAL 86400 SECONDS"
 
@@ -22,22 +22,21 @@ def selected(folio: DataFrame, ids: DataFrame) -> DataFrame:
     return folio.join(ids.select("folio_id").distinct(), "folio_id", "left_semi")
 
 
-def redated_lines(folio_line: DataFrame, moves: DataFrame, threshold: DataFrame,
-                  now: Column) -> DataFrame:
-    """Lines of the folios in ``moves`` (folio_id, new_checkout) with the new checkout.
+def redated_lines(folio_line: DataFrame, moves: DataFrame, now: Column) -> DataFrame:
+    """Lines of the folios in ``moves`` (folio_id, new_checkout, additional_hours), re-dated.
 
-    A missing line check-in becomes ``now``; the quantity is recomputed by the
-    billable-days rule with the threshold of the line's folio.
+    The quantity is recomputed by the billable-days rule with the threshold of the
+    line's folio; for that alone, a missing line check-in counts as ``now``.
     """
-    lines = distinct_lines(folio_line).join(moves, "folio_id").join(threshold, "folio_id", "left")
+    # Only the lines of these folios are de-duplicated.
+    theirs = folio_line.join(moves.select("folio_id"), "folio_id", "left_semi").select(*folio_line.columns)
+    lines = distinct_lines(theirs).join(moves, "folio_id")
     cin = F.coalesce(F.col("checkin_date"), now)
     cout = F.col("new_checkout")
     qty = billable_days(cin, cout, F.coalesce(F.col("additional_hours"), F.lit(0)))
     cols = []
     for c in folio_line.columns:
-        if c == "checkin_date":
-            cols.append(cin.alias(c))
-        elif c == "checkout_date":
+        if c == "checkout_date":
             cols.append(cout.alias(c))
         elif c == "qty":
             cols.append(qty.alias(c))
@@ -62,9 +61,8 @@ def extend_stay(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame,
         "duration", billable_days(F.col("checkin_date"), F.col("checkout_date"),
                                   F.col("additional_hours")))
     changed_folios = moved.select(*folio.columns)
-    moves = changed_folios.select("folio_id", F.col("checkout_date").alias("new_checkout"))
-    th = line_thresholds(folio, hotel, company)
-    return changed_folios, redated_lines(folio_line, moves, th, now)
+    moves = moved.select("folio_id", F.col("checkout_date").alias("new_checkout"), "additional_hours")
+    return changed_folios, redated_lines(folio_line, moves, now)
 
 
 def _checked_out(folio: DataFrame, hotel: DataFrame, company: DataFrame,
@@ -85,8 +83,8 @@ def checkout_lines(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame,
     of their lines takes ``now`` as checkout and a recomputed quantity.
     """
     sel = _checked_out(folio, hotel, company, ids)
-    moves = sel.where(_redate()).select("folio_id", now.alias("new_checkout"))
-    return redated_lines(folio_line, moves, line_thresholds(folio, hotel, company), now)
+    moves = sel.where(_redate()).select("folio_id", now.alias("new_checkout"), "additional_hours")
+    return redated_lines(folio_line, moves, now)
 
 
 def checkout_folios(folio: DataFrame, hotel: DataFrame, company: DataFrame,

@@ -149,61 +149,6 @@ def registration_card_run(spark: SparkSession, data_dir: str, ids: DataFrame | N
     run = run_dir or new_run_dir(spark, "registration_card_run")
     new_folio = lifecycle.mark_registration_sent(t.folio, ids)
     write_snapshot(new_folio, run, "folio")
-    write_snapshot(new_lines, run, "folio_line")
-    batch = ids.select("folio_id").distinct()
-    folio_after = read_snapshot(spark, run, "folio").join(batch, "folio_id", "left_semi")
-    # Only the batch's lines are counted, not the whole new line table.
-    lines_after = read_snapshot(spark, run, "folio_line").join(
-        batch, "folio_id", "left_semi").dropDuplicates(["line_id"])
-    per_folio = lines_after.groupBy("folio_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("qty").cast("long").alias("total_qty"))
-    out = (folio_after
-           .join(per_folio, "folio_id", "left")
-           .select("folio_id", "checkout_date", "duration",
-                   F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
-                   F.coalesce("total_qty", F.lit(0)).cast("long").alias("total_qty")))
-    write_snapshot(out, run, "result")
-    return read_snapshot(spark, run, "result")
-
-
-def payment_receipt_run(spark: SparkSession, data_dir: str, ids: DataFrame | None = None,
-                        run_dir: str | None = None) -> DataFrame:
-    """Post the payments in ``ids`` (every payment by default) and build their receipts.
-
-    Writes the new ``payment`` snapshot, the receipt rows and one JSON receipt
-    document per row under ``receipts/lang=...``.
-    """
-    t = Tables(spark, data_dir)
-    ids = _all(t.payment, "payment_id", ids).distinct()
-    run = run_dir or new_run_dir(spark, "payment_receipt_run")
-    posted = lifecycle.post_payments(t.payment, ids)
-    write_snapshot(posted, run, "payment")
-    payment_after = read_snapshot(spark, run, "payment")
-    batch = payment_after.join(ids, "payment_id", "left_semi")
-    receipts = reports.payment_receipts(batch, t.folio, t.partner, t.company, t.move_line,
-                                        all_payments=payment_after)
-    write_snapshot(receipts, run, "receipts_table")
-    out = read_snapshot(spark, run, "receipts_table")
-    write_documents(out, f"{run}/receipts", by="lang")
-    return out
-
-
-def registration_card_run(spark: SparkSession, data_dir: str, ids: DataFrame | None = None,
-                          run_dir: str | None = None) -> DataFrame:
-    """Mark draft folios of ``ids`` (every folio by default) as sent and print their cards.
-
-    Writes the new ``folio`` snapshot, the card rows and one JSON card per
-    folio under ``cards/lang=...``.
-    """
-    t = Tables(spark, data_dir)
-    ids = _all(t.folio, "folio_id", ids).distinct()
-    run = run_dir or new_run_dir(spark, "registration_card_run")
-    chosen = ids.withColumn("_print", F.lit(True))
-    j = t.folio.join(chosen, "folio_id", "left")
-    sent = F.coalesce("_print", F.lit(False)) & (F.col("state") == "draft")
-    new_folio = j.select(*[F.when(sent, F.lit("sent")).otherwise(F.col("state")).alias("state")
-                           if c == "state" else F.col(c) for c in t.folio.columns])
-    write_snapshot(new_folio, run, "folio")
     folio_after = read_snapshot(spark, run, "folio").join(ids, "folio_id", "left_semi")
     cards = reports.registration_cards(folio_after, t.folio_line, t.partner, t.room)
     write_snapshot(cards, run, "cards_table")

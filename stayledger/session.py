@@ -64,21 +64,23 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
-def scaled_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20
-                ) -> dict[str, str]:
-    """Shuffle and scan settings sized for a job reading ``input_bytes`` on ``cores``.
+def scaled_conf(input_bytes: int, cores: int, shuffled_bytes: int | None = None,
+                target_partition_bytes: int = 512 << 20) -> dict[str, str]:
+    """Shuffle and scan settings for a job reading ``input_bytes`` on ``cores``.
 
-    Shuffles start with enough partitions that each holds about
-    ``target_partition_bytes`` of input (at least twice the cores), and adaptive
-    execution merges small ones and splits skewed ones at run time. File scans
-    read splits of the same size.
+    Every shuffle writes scan tasks times partitions blocks, so both are kept as
+    low as memory allows: partitions hold ``target_partition_bytes`` of what the
+    job really shuffles (a tenth of the input unless ``shuffled_bytes`` says
+    otherwise), and scans read splits of twice that size once there are several
+    for each core. Adaptive execution merges small partitions and splits skewed ones.
     """
-    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
-    size = str(target_partition_bytes)
+    shuffled = input_bytes // 10 if shuffled_bytes is None else shuffled_bytes
+    partitions = max(2 * cores, -(-shuffled // target_partition_bytes))
+    split = min(2 * target_partition_bytes, max(128 << 20, input_bytes // (4 * cores)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
-        "spark.sql.files.maxPartitionBytes": size,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
     }

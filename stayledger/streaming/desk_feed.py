@@ -3,56 +3,61 @@
 Source: a folder of event files (Parquet, the ``desk_event`` schema) read as a
 stream in file order, with a declared schema.
 
-Redelivered copies: a copy is identical to its original, arrival time
-included, and arrives after it. Each stream therefore sets a watermark on
-``received_ts`` and drops copies with ``dropDuplicatesWithinWatermark``: a copy
-arriving while its original's key is still in state is dropped there, and a
-later copy carries an arrival time older than the watermark and is dropped as
-late. Originals arrive in ``received_ts`` order and are never late, so each
-event counts exactly once while the de-duplication state stays bounded by the
-watermark delay. The hourly windows instead watermark ``event_ts`` with a
-delay covering the longest allowed lateness, so late events still count in
-their own window and closed windows leave the state.
-
-Sinks: every micro-batch's changed rows are written by ``foreachBatch`` to a
-folder named after the batch id, overwriting it on a retry, so a replayed
-batch after a failure writes the same files again instead of duplicating
-them. The current table is the latest row per key across batch folders,
-folded after each run into a snapshot so later runs read only what is new.
-State and progress live in the checkpoint folder, so a stopped stream resumes
-where it left off.
+Each event counts exactly once, in whatever order its files arrive. A job keeps
+a log of the events it has counted. A redelivered copy carries the arrival time
+of its original, so a micro-batch is compared only with the logged events of
+the arrival times it spans, which the file scan finds by its column statistics.
+No event is too late to count, and no state grows between batches.
+
+Every batch writes its new events and what they add to each key to folders named
+after the batch id. A retry after a failure compares itself with earlier batches
+only and writes the same files again. The current table adds up these
+contributions; each run folds the new ones into a snapshot, so that later runs
+read only what is new. Progress lives in the checkpoint folder, and a stopped
+stream resumes where it left off.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stayledger.functions.events import invalid_reason, normalized_kind
-from stayledger.functions.money import TOTAL_TYPE
 from stayledger.operators.events import implied_by_validity
 from stayledger.sources.literals import empty_frame
 from stayledger.sources.tables import SCHEMAS
 
-DEDUP_DELAY = "1 hour"
-# Events may arrive up to four days after they happen; windows wait a day more.
-WINDOW_DELAY = "5 days"
+# Bytes of files that one micro-batch takes in, unless a number of files is given.
+BATCH_BYTES = 64 << 30
 
 
 def event_stream(spark: SparkSession, source: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw event feed as a stream, with the declared ``desk_event`` schema."""
-    reader = spark.readStream.schema(SCHEMAS["desk_event"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = (("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger
+             else ("maxBytesPerTrigger", BATCH_BYTES))
+    reader = spark.readStream.schema(SCHEMAS["desk_event"]).option(*limit)
     return reader.parquet(source)
 
 
-def once_per_event(stream: DataFrame, time_col: str = "received_ts",
-                   delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies (same event_id) with state bounded by the watermark."""
-    return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["event_id"])
+def unseen(spark: SparkSession, log: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The events of ``batch`` that no earlier batch in ``log`` holds, one row each."""
+    once = batch.dropDuplicates(["event_id"])
+    logged = read_or_none(spark, log, T.StructType([
+        T.StructField("event_id", T.LongType()), T.StructField("received_ts", T.TimestampType()),
+        T.StructField("batch", T.LongType())]))
+    if logged is None:
+        return once
+    first, last = batch.agg(F.min("received_ts"), F.max("received_ts")).first()
+    same_time = F.col("received_ts").isNull()
+    if first is not None:
+        same_time |= F.col("received_ts").between(F.lit(first), F.lit(last))
+    earlier = logged.where((F.col("batch") < batch_id) & same_time).select("event_id")
+    return once.join(earlier, "event_id", "left_anti")
 
 
 def validated(stream: DataFrame) -> DataFrame:
@@ -66,39 +71,62 @@ def validated(stream: DataFrame) -> DataFrame:
 
 def valid_of_kind(stream: DataFrame, *kinds: str) -> DataFrame:
     """Valid events of ``kinds`` only, with the implied column tests first so the
-    file scan can skip data. Applied before de-duplication, it keeps the
-    de-duplication state to the events a stream uses; a copy passes or fails
-    exactly like its original."""
+    file scan can skip data. A copy passes or fails exactly like its original, so
+    a job logs only the events that it uses."""
     v = validated(stream.where(implied_by_validity(kinds)))
     return v.where(F.col("reason").isNull() & F.col("kind").isin(*kinds)).drop("reason")
 
 
-def batch_log_writer(log_dir: str):
-    """A ``foreachBatch`` function writing each batch to ``<log_dir>/batch=<id>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
-    return write
+@dataclass(frozen=True)
+class RunningTable:
+    """A table by key that grows by adding up what each batch of events contributes.
 
+    ``add`` maps columns to SQL aggregates over events, ``merge`` the same columns to
+    aggregates over contributions; ``show`` lists the columns of the result.
+    """
 
-def run_to_end(stream_df: DataFrame, checkpoint: str, sink, output_mode: str = "update",
-               name: str | None = None) -> int | None:
+    keys: tuple[str, ...]
+    schema: str
+    add: dict[str, str]
+    merge: dict[str, str]
+    show: tuple[str, ...]
+
+    def writer(self, spark: SparkSession, out: str) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function that logs the new events and their contributions."""
+        def write(batch: DataFrame, batch_id: int) -> None:
+            events = f"{out}/events/batch={batch_id}"
+            unseen(spark, f"{out}/events", batch, batch_id).write.mode("overwrite").parquet(events)
+            new = spark.read.schema(batch.schema).parquet(events)
+            new.groupBy(*self.keys).agg(*(F.expr(e).alias(c) for c, e in self.add.items())).write.mode(
+                "overwrite").parquet(f"{out}/updates/batch={batch_id}")
+        return write
+
+    def current(self, spark: SparkSession, out: str) -> DataFrame:
+        """The table after all batches, folded into ``<out>/current/upto=<batch>``."""
+        schema = T.StructType.fromDDL(self.schema)
+        folded, upto = newest_snapshot(spark, out, schema)
+        log = read_or_none(spark, f"{out}/updates", T.StructType(
+            [*schema.fields, T.StructField("batch", T.LongType())]))
+        newer = None if log is None else log.where(F.col("batch") > upto)
+        last = None if newer is None else newer.agg(F.max("batch")).first()[0]
+        if last is not None:
+            rows = newer.drop("batch") if folded is None else folded.unionByName(newer.drop("batch"))
+            merged = rows.groupBy(*self.keys).agg(*(F.expr(e).alias(c) for c, e in self.merge.items()))
+            merged.write.mode("overwrite").parquet(f"{out}/current/upto={last}")
+            folded = spark.read.schema(schema).parquet(f"{out}/current/upto={last}")
+        return (empty_frame(spark, schema) if folded is None else folded).selectExpr(*self.show)
+
+
+def run_to_end(stream_df: DataFrame, checkpoint: str, sink) -> None:
     """Process everything available now through ``sink`` and stop.
 
-    Returns the id of the last batch this run committed, or None when it ran
-    none. Rerunning with the same checkpoint resumes after the last committed
-    batch.
+    Rerunning with the same checkpoint resumes after the last committed batch.
     """
-    writer = (stream_df.writeStream.outputMode(output_mode)
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(sink).trigger(availableNow=True))
-    if name:
-        writer = writer.queryName(name)
-    q = writer.start()
+    q = (stream_df.writeStream.option("checkpointLocation", checkpoint)
+         .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    batches = [p["batchId"] for p in q.recentProgress if p.get("numInputRows", 0) > 0]
-    return max(batches) if batches else None
 
 
 def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -110,109 +138,53 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         return None
 
 
-def latest_per_key(spark: SparkSession, out: str, keys: list[str],
-                   schema: T.StructType, last_batch: int | None = None) -> DataFrame:
-    """The current table: for each key, its row from the latest batch that changed it.
+def newest_snapshot(spark: SparkSession, out: str, schema: T.StructType
+                    ) -> tuple[DataFrame | None, int]:
+    """The newest snapshot that has rows and its last batch; (None, -1) if there is none."""
+    folded = read_or_none(spark, f"{out}/current", T.StructType(
+        [*schema.fields, T.StructField("upto", T.LongType())]))
+    upto = None if folded is None else folded.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return folded.where(F.col("upto") == upto).select(*schema.fieldNames()), upto
 
-    The batch log under ``<out>/updates`` grows with every micro-batch, so the
-    result is folded into a snapshot ``<out>/current/upto=<batch>``; the next
-    call reads only the newest snapshot and the batches after it (partition
-    pruning on ``batch``) and writes a new snapshot when there are any.
-    ``last_batch``, when known from the run that just finished, saves a scan
-    for the newest batch id.
-    """
-    values = [c for c in schema.fieldNames() if c not in keys]
-    current = read_or_none(spark, f"{out}/current", T.StructType(
-        list(schema.fields) + [T.StructField("upto", T.LongType())]))
-    upto = -1
-    if current is not None:
-        upto = current.agg(F.max("upto")).first()[0]
-        current = current.where(F.col("upto") == upto).drop("upto")
-    log = read_or_none(spark, f"{out}/updates", T.StructType(
-        list(schema.fields) + [T.StructField("batch", T.LongType())]))
-    newer = None if log is None else log.where(F.col("batch") > upto)
-    if newer is None:
-        last = None
-    elif last_batch is not None and last_batch > upto:
-        last = last_batch
-    else:
-        last = newer.agg(F.max("batch")).first()[0]
-    if last is None:
-        if current is None:
-            return empty_frame(spark, schema)
-        return current.select(*schema.fieldNames())
-    rows = newer if current is None else current.withColumn(
-        "batch", F.lit(upto)).unionByName(newer)
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
-    folded = latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-    folded.write.mode("overwrite").parquet(f"{out}/current/upto={last}")
-    return spark.read.schema(schema).parquet(f"{out}/current/upto={last}").select(
-        *schema.fieldNames())
-
-
-# ---- folio balances -------------------------------------------------------
-
-FOLIO_BALANCE_SCHEMA = T.StructType([
-    T.StructField("folio_id", T.LongType()),
-    T.StructField("charges", T.DecimalType(18, 2)),
-    T.StructField("payments", T.DecimalType(18, 2)),
-    T.StructField("balance", T.DecimalType(18, 2)),
-    T.StructField("events", T.LongType()),
-])
-
-
-def folio_balance_updates(stream: DataFrame) -> DataFrame:
-    """Running charges, payments and balance per folio (update mode)."""
-    ev = once_per_event(valid_of_kind(stream, "charge", "payment"))
-    zero = F.lit(0).cast("decimal(18,2)")
-    charge = F.sum(F.when(F.col("kind") == "charge", F.col("amount")).otherwise(zero))
-    paid = F.sum(F.when(F.col("kind") == "payment", F.col("amount")).otherwise(zero))
-    g = ev.groupBy("folio_id").agg(charge.alias("c"), paid.alias("p"),
-                                   F.count(F.lit(1)).alias("events"))
-    return g.select("folio_id", F.col("c").cast("decimal(18,2)").alias("charges"),
-                    F.col("p").cast("decimal(18,2)").alias("payments"),
-                    (F.col("c") - F.col("p")).cast("decimal(18,2)").alias("balance"),
-                    "events")
-
-
-# ---- latest status per room or folio ---------------------------------------
-
-def latest_status_updates(stream: DataFrame, kind: str, key: str, status_name: str,
-                          ts_name: str) -> DataFrame:
+
+def _amount(kind: str) -> str:
+    return f"cast(sum(case when kind = '{kind}' then amount else 0 end) as decimal(28,2))"
+
+
+FOLIO_BALANCES = RunningTable(
+    keys=("folio_id",),
+    schema="folio_id bigint, charges decimal(28,2), payments decimal(28,2), events bigint",
+    add={"charges": _amount("charge"), "payments": _amount("payment"), "events": "count(*)"},
+    merge={"charges": "cast(sum(charges) as decimal(28,2))",
+           "payments": "cast(sum(payments) as decimal(28,2))", "events": "sum(events)"},
+    show=("folio_id", "cast(charges as decimal(18,2)) as charges",
+          "cast(payments as decimal(18,2)) as payments",
+          "cast(charges - payments as decimal(18,2)) as balance", "events"),
+)
+
+
+def latest_status(key: str, status_name: str, ts_name: str) -> RunningTable:
     """Latest status per key by (event_ts, event_id), with the number of events."""
-    ev = once_per_event(valid_of_kind(stream, kind))
-    order = F.struct(F.col("event_ts"), F.col("event_id"))
-    g = ev.groupBy(key).agg(F.max_by(F.col("status"), order).alias(status_name),
-                            F.max(order).alias("_last"),
-                            F.count(F.lit(1)).alias("changes"))
-    return g.select(key, status_name, F.col("_last.event_ts").alias(ts_name), "changes")
-
-
-ROOM_STATUS_SCHEMA = T.StructType([
-    T.StructField("room_id", T.LongType()), T.StructField("status", T.StringType()),
-    T.StructField("status_ts", T.TimestampType()), T.StructField("changes", T.LongType()),
-])
-FOLIO_STATE_SCHEMA = T.StructType([
-    T.StructField("folio_id", T.LongType()), T.StructField("state", T.StringType()),
-    T.StructField("state_ts", T.TimestampType()), T.StructField("changes", T.LongType()),
-])
-
-
-# ---- hourly charges ---------------------------------------------------------
-
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("hotel_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()), T.StructField("charges", T.LongType()),
-    T.StructField("amount", T.DecimalType(28, 2)),
-])
-
-
-def hourly_charge_updates(stream: DataFrame) -> DataFrame:
-    """Charges per hotel and event-time hour, late events included (update mode)."""
-    ev = once_per_event(valid_of_kind(stream, "charge").where(F.col("hotel_id").isNotNull()),
-                        "event_ts", WINDOW_DELAY)
-    g = ev.groupBy("hotel_id", F.window("event_ts", "1 hour")).agg(
-        F.count(F.lit(1)).alias("charges"), F.sum("amount").alias("amount"))
-    return g.select("hotel_id", F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"), "charges",
-                    F.col("amount").cast(TOTAL_TYPE).alias("amount"))
+    return RunningTable(
+        keys=(key,),
+        schema=f"{key} bigint, last struct<event_ts: timestamp, event_id: bigint, status: string>, "
+               "changes bigint",
+        add={"last": "max(struct(event_ts, event_id, status))", "changes": "count(*)"},
+        merge={"last": "max(last)", "changes": "sum(changes)"},
+        show=(key, f"last.status as {status_name}", f"last.event_ts as {ts_name}", "changes"),
+    )
+
+
+ROOM_STATUSES = latest_status("room_id", "status", "status_ts")
+FOLIO_STATES = latest_status("folio_id", "state", "state_ts")
+
+# Charges per hotel and event-time hour, however late they arrive.
+HOURLY_CHARGES = RunningTable(
+    keys=("hotel_id", "window_start"),
+    schema="hotel_id bigint, window_start timestamp, charges bigint, amount decimal(28,2)",
+    add={"charges": "count(*)", "amount": "cast(sum(amount) as decimal(28,2))"},
+    merge={"charges": "sum(charges)", "amount": "cast(sum(amount) as decimal(28,2))"},
+    show=("hotel_id", "window_start", "window_start + INTERVAL 1 HOUR as window_end", "charges", "amount"),
+)

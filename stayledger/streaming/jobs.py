@@ -21,41 +21,39 @@ from stayledger.sources.tables import SCHEMAS, Tables, table_path
 from stayledger.streaming import desk_feed as feed
 
 
+def _run(spark: SparkSession, events: DataFrame, table: feed.RunningTable, out: str) -> DataFrame:
+    feed.run_to_end(events, f"{out}/checkpoint", table.writer(spark, out))
+    return table.current(spark, out)
+
+
 def folio_balance_stream(spark: SparkSession, source: str, out: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running balance of every folio from charge and payment events."""
     s = feed.event_stream(spark, source, max_files_per_trigger)
-    last = feed.run_to_end(feed.folio_balance_updates(s), f"{out}/checkpoint",
-                           feed.batch_log_writer(f"{out}/updates"))
-    return feed.latest_per_key(spark, out, ["folio_id"], feed.FOLIO_BALANCE_SCHEMA, last)
+    return _run(spark, feed.valid_of_kind(s, "charge", "payment"), feed.FOLIO_BALANCES, out)
 
 
 def room_status_stream(spark: SparkSession, source: str, out: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest status of every room by event time."""
     s = feed.event_stream(spark, source, max_files_per_trigger)
-    upd = feed.latest_status_updates(s, "room_status", "room_id", "status", "status_ts")
-    last = feed.run_to_end(upd, f"{out}/checkpoint", feed.batch_log_writer(f"{out}/updates"))
-    return feed.latest_per_key(spark, out, ["room_id"], feed.ROOM_STATUS_SCHEMA, last)
+    return _run(spark, feed.valid_of_kind(s, "room_status"), feed.ROOM_STATUSES, out)
 
 
 def folio_state_stream(spark: SparkSession, source: str, out: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest state of every folio by event time."""
     s = feed.event_stream(spark, source, max_files_per_trigger)
-    upd = feed.latest_status_updates(s, "state", "folio_id", "state", "state_ts")
-    last = feed.run_to_end(upd, f"{out}/checkpoint", feed.batch_log_writer(f"{out}/updates"))
-    return feed.latest_per_key(spark, out, ["folio_id"], feed.FOLIO_STATE_SCHEMA, last)
+    return _run(spark, feed.valid_of_kind(s, "state"), feed.FOLIO_STATES, out)
 
 
 def hourly_charges_stream(spark: SparkSession, source: str, out: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Charges per hotel and hour of event time, late events included."""
     s = feed.event_stream(spark, source, max_files_per_trigger)
-    last = feed.run_to_end(feed.hourly_charge_updates(s), f"{out}/checkpoint",
-                           feed.batch_log_writer(f"{out}/updates"))
-    return feed.latest_per_key(spark, out, ["hotel_id", "window_start"], feed.HOURLY_SCHEMA,
-                               last)
+    charges = feed.valid_of_kind(s, "charge").where(F.col("hotel_id").isNotNull()).withColumn(
+        "window_start", F.date_trunc("hour", "event_ts"))
+    return _run(spark, charges, feed.HOURLY_CHARGES, out)
 
 
 def dirty_rooms_by_hotel(statuses: DataFrame, room: DataFrame) -> DataFrame:
@@ -109,9 +107,10 @@ def _write_alert_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id
     touched.write.mode("overwrite").parquet(f"{out}/touched/batch={batch_id}")
     touched = spark.read.parquet(f"{out}/touched/batch={batch_id}")
     buckets = [r[0] for r in touched.select(bucket).distinct().collect()]
-    history = (spark.read.parquet(f"{out}/events")
+    stored = T.StructType([*batch.schema.fields, T.StructField("fbucket", T.LongType())])
+    history = (spark.read.schema(stored).parquet(f"{out}/events")
                .where(F.col("fbucket").isin(*buckets))
-               .drop("batch", "fbucket")
+               .select(*batch.columns)
                .join(touched, "folio_id", "left_semi").dropDuplicates(["event_id"]))
     _alerts_for(history).write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
 
@@ -120,10 +119,10 @@ def reopen_alerts_stream(spark: SparkSession, source: str, out: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for cancelled folios set back to draft, as events stream in."""
     s = feed.event_stream(spark, source, max_files_per_trigger)
-    ev = feed.once_per_event(feed.valid_of_kind(s, "state")).select(
-        "folio_id", "event_id", "event_ts", "status")
-    last = feed.run_to_end(ev, f"{out}/checkpoint", reopen_alert_sink(spark, out), "append")
-    return current_alerts(spark, out, last)
+    # The history drops redelivered copies when it is read.
+    ev = feed.valid_of_kind(s, "state").select("folio_id", "event_id", "event_ts", "status")
+    feed.run_to_end(ev, f"{out}/checkpoint", reopen_alert_sink(spark, out))
+    return current_alerts(spark, out)
 
 
 ALERT_SCHEMA = T.StructType([
@@ -133,27 +132,17 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("prev_event_ts", T.TimestampType())])
 
 
-def current_alerts(spark: SparkSession, out: str, last_batch: int | None = None) -> DataFrame:
+def current_alerts(spark: SparkSession, out: str) -> DataFrame:
     """The current alert set, folded into ``<out>/current/upto=<batch>``.
 
     A folio's alerts are those of the latest batch that touched it; the fold
     reads the newest snapshot and only the batches after it.
     """
-    with_upto = T.StructType(list(ALERT_SCHEMA.fields) + [T.StructField("upto", T.LongType())])
-    current = feed.read_or_none(spark, f"{out}/current", with_upto)
-    upto = -1
-    if current is not None:
-        upto = current.agg(F.max("upto")).first()[0]
-        current = current.where(F.col("upto") == upto).drop("upto")
+    current, upto = feed.newest_snapshot(spark, out, ALERT_SCHEMA)
     touched = feed.read_or_none(spark, f"{out}/touched", T.StructType([
         T.StructField("folio_id", T.LongType()), T.StructField("batch", T.LongType())]))
     newer = None if touched is None else touched.where(F.col("batch") > upto)
-    if newer is None:
-        last = None
-    elif last_batch is not None and last_batch > upto:
-        last = last_batch
-    else:
-        last = newer.agg(F.max("batch")).first()[0]
+    last = None if newer is None else newer.agg(F.max("batch")).first()[0]
     if last is None:
         return current if current is not None else empty_frame(spark, ALERT_SCHEMA)
     latest = newer.groupBy("folio_id").agg(F.max("batch").alias("batch"))
@@ -170,20 +159,13 @@ def current_alerts(spark: SparkSession, out: str, last_batch: int | None = None)
 
 # ---- ingestion --------------------------------------------------------------
 
-def ingest_sink(out: str):
+def ingest_sink(spark: SparkSession, out: str):
     """``foreachBatch`` function: valid events to ``clean``, invalid ones to ``quarantine``."""
-    cols = SCHEMAS["desk_event"].fieldNames()
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Both writes read the same batch; keep it instead of recomputing it.
-        batch = batch.persist()
-        try:
-            batch.where(F.col("reason").isNull()).select(*cols).write.mode(
-                "overwrite").parquet(f"{out}/clean/batch={batch_id}")
-            batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-                f"{out}/quarantine/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        for folder, rows in (("clean", batch.where(F.col("reason").isNull()).drop("reason")),
+                             ("quarantine", batch.where(F.col("reason").isNotNull()))):
+            feed.unseen(spark, f"{out}/{folder}", rows, batch_id).write.mode(
+                "overwrite").parquet(f"{out}/{folder}/batch={batch_id}")
     return write
 
 
@@ -194,8 +176,7 @@ def ingest_events(spark: SparkSession, source: str, out: str,
     Returns the clean event table (one row per valid event_id).
     """
     s = feed.event_stream(spark, source, max_files_per_trigger)
-    v = feed.validated(feed.once_per_event(s))
-    feed.run_to_end(v, f"{out}/checkpoint", ingest_sink(out), "append")
+    feed.run_to_end(feed.validated(s), f"{out}/checkpoint", ingest_sink(spark, out))
     try:
         clean = spark.read.schema(SCHEMAS["desk_event"]).parquet(f"{out}/clean")
     except Exception as err:

@@ -15,7 +15,7 @@ from stayledger.operators import billing, models, reports
 from stayledger.plans import availability as availability_jobs
 from stayledger.plans import billing as billing_jobs
 from stayledger.plans import runs
-from stayledger.sources.csv_files import load_menu, load_rooms
+from stayledger.sources.csv_files import MISENCODED, load_menu, load_rooms
 from stayledger.sources.tables import read_table
 
 
@@ -69,6 +69,11 @@ def test_menu_flags(spark):
     assert set(got) == {"Limonada", "Arroz, pollo", "CafÃ©", "Café"}
     assert got["CafÃ©"].misencoded and got["CafÃ©"].non_ascii
     assert got["Café"].non_ascii and not got["Café"].misencoded
+    # Names damaged on purpose, beside correct ones with the same letters.
+    names = {"PÃO DE QUEIJO": False, "Ünï": False, "PiÃ±a": True, "Pi\ufffda": True, "Piï¿½a": True, "Piïż½a": True,
+             "Pi\ue001a": True, "Pi\x91a": True}
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    assert {r.name: r.bad for r in df.select("name", F.col("name").rlike(MISENCODED).alias("bad")).collect()} == names
     assert not got["Limonada"].non_ascii
 
 

@@ -52,7 +52,9 @@ def test_scaled_conf_sizes_partitions():
     from stayledger.session import scaled_conf
 
     big = scaled_conf(100 << 40, cores=8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    tasks = (100 << 40) // int(big["spark.sql.files.maxPartitionBytes"])
+    blocks = tasks * int(big["spark.sql.shuffle.partitions"])
+    assert (10 << 40) / blocks > 4_000  # bytes in each shuffled block, on average
     small = scaled_conf(10 << 20, cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
 

@@ -251,6 +251,8 @@ def test_resolve_external_ids(spark):
                                    ("d", None)], "name string, `categ_id/id` string")
     id_map = spark.createDataFrame([("mod.cat_food", 10)], "external_id string, key long")
     resolved, unresolved = resolve_external_ids(items, id_map, ["categ_id/id"])
+    rows = {r.row: r.name for r in resolved.collect()}
+    assert [rows[r.row] for r in unresolved.collect()] == ["c"]  # a reject can be traced
     got = {r.name: r["categ_id/id"] for r in resolved.collect()}
     assert got == {"a": 10, "b": None, "c": None, "d": None}
     assert [(r.column, r.external_id) for r in unresolved.collect()] == [
@@ -285,3 +287,49 @@ def test_local_to_utc_formats(spark):
     missing = [r.u for r in df.select(tz.local_text_to_utc_text(
         F.col("src"), F.col("tz"), True, None, "yyyy").alias("u")).collect()]
     assert missing == ["23/01/2019 13:00", "x", None]
+
+
+def test_zones_with_a_fixed_offset_are_shifted(spark):
+    from stayledger.functions.timezones import wall_clock_to_utc
+
+    noon = dt.datetime(2025, 7, 1, 12)
+    zones = {"EST": 17, "MST": 19, "HST": 22, "America/New_York": 16, "No/Where": 12, None: 12}
+    df = spark.createDataFrame([(z, noon) for z in zones], "tz string, at timestamp_ntz")
+    shifted = df.select("tz", wall_clock_to_utc(F.col("at"), F.col("tz")).alias("utc"))
+    assert {r.tz: r.utc.hour for r in shifted.collect()} == zones
+
+
+def test_labels_in_each_language(spark):
+    from stayledger.operators.reports import DOCUMENT_LABELS, label_catalog, localize_labels
+
+    partner = spark.createDataFrame([(1, "es_CO"), (2, "es_CO"), (3, "en_US"), (4, None), (5, "fr_BE")],
+                                    "partner_id long, lang string")
+    own = spark.createDataFrame([("es_CO", "Notes", "Notas locales")], "lang string, label string, text string")
+    rows = localize_labels(partner, label_catalog(spark).unionByName(own)).collect()
+    assert len(rows) == 4 * len(DOCUMENT_LABELS)
+    got = {(r.lang, r.label): (r.text, r.translated) for r in rows}
+    assert got["es_CO", "Notes"] == ("Notas locales", True) and got["es_CO", "Check In"] == ("Llegada", True)
+    assert got["fr_BE", "Check Out"] == ("Départ", True) and got[None, "Notes"] == ("Notes", False)
+    assert got["en_US", "Balance"] == ("Balance", False)
+
+
+def test_money_as_text(spark):
+    from stayledger.functions.money import display_amount
+
+    df = spark.sql("SELECT * FROM VALUES (1234.5BD, 'COP'), (-0.07BD, 'USD'), (0BD, NULL), (NULL, 'EUR') AS t(a, c)")
+    shown = df.select("c", display_amount(F.col("a").cast("decimal(18,2)"), F.col("c")).alias("text")).collect()
+    assert {r.c: (r.text or "").strip() for r in shown} == {
+        "COP": "1,234.50 COP", "USD": "-0.07 USD", None: "0.00", "EUR": ""}
+
+
+def test_extended_lines_keep_their_checkin(spark):
+    from stayledger.operators.stay_changes import redated_lines
+
+    now, out = dt.datetime(2025, 1, 5), dt.datetime(2025, 1, 8)
+    lines = spark.createDataFrame(
+        [(1, 7, None, None, 1), (1, 7, None, None, 1), (2, 7, dt.datetime(2025, 1, 7), None, 9), (3, 8, None, None, 4)],
+        "line_id long, folio_id long, checkin_date timestamp_ntz, checkout_date timestamp_ntz, qty int")
+    moves = spark.createDataFrame([(7, out, 0)], "folio_id long, new_checkout timestamp_ntz, additional_hours int")
+    rows = redated_lines(lines, moves, F.lit(now).cast("timestamp_ntz")).orderBy("line_id").collect()
+    assert [(r.line_id, r.checkin_date, r.checkout_date, r.qty) for r in rows] == [
+        (1, None, out, 3), (2, dt.datetime(2025, 1, 7), out, 1)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import time
 
@@ -35,7 +36,7 @@ def _deliver(files: list[str], inbox: str) -> None:
     """Move files into the watched folder one at a time, in order of arrival."""
     for path in files:
         target = os.path.join(inbox, os.path.basename(path))
-        os.link(path, target)
+        shutil.copy(path, target)  # with a new time, so that files are read in this order
         time.sleep(0.02)
 
 
@@ -45,8 +46,14 @@ def feed_parts():
 
 
 def _run_in_two_legs(spark, job, files):
+    """A first leg without any event, then the files in reverse order, one a batch."""
     inbox = tempfile.mkdtemp(prefix="feed-inbox-")
     out = tempfile.mkdtemp(prefix="stream-out-")
+    empty = os.path.join(tempfile.mkdtemp(prefix="feed-empty-"), "none.parquet")
+    pq.write_table(pq.read_table(files[0]).slice(0, 0), empty)
+    _deliver([empty], inbox)
+    assert job(spark, inbox, out, max_files_per_trigger=1).isEmpty()
+    files = files[::-1]
     _deliver(files[:2], inbox)
     job(spark, inbox, out, max_files_per_trigger=1)
     _deliver(files[2:], inbox)
