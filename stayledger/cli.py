@@ -73,7 +73,9 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "link_payments_to_invoices": billing.link_payments_to_invoices,
         "localize_labels": reports.localize_labels,
         "mark_rooms_dirty": rooms.mark_rooms_dirty,
+        "night_audit": billing.night_audit,
         "non_draft_payments": billing.non_draft_payments,
+        "occupancy_by_night": availability.occupancy_by_night,
         "overstay_threshold": stays.overstay_threshold,
         "owing_folios": billing.owing_folios,
         "payment_ledger": billing.payment_ledger,
@@ -86,6 +88,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "restaurant_order_run": runs.restaurant_order_run,
         "room_line_nights": stays.room_line_nights,
         "room_status_board": rooms.room_status_board,
+        "room_turnaround": rooms.room_turnaround,
         "settlement_due": lifecycle.settlement_due,
         "stale_duration_audit": stays.stale_duration_audit,
         "stale_totals_audit": billing.stale_totals_audit,

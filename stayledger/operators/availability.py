@@ -113,6 +113,14 @@ def availability_calendar(room: DataFrame, booking: DataFrame, start_date: dt.da
         blocked_n.alias("blocked"))
 
 
+def occupancy_by_night(room: DataFrame, booking: DataFrame, start_date: dt.date,
+                       end_date: dt.date) -> DataFrame:
+    """Nights sold per hotel and the share of its rooms they fill, for each night of a date range."""
+    return availability_calendar(room, booking, start_date, end_date).select(
+        "hotel_id", "night", "rooms", F.col("blocked").alias("nights_sold"),
+        (F.col("blocked") / F.col("rooms")).alias("occupancy_rate"))
+
+
 def booking_blocks(booking: DataFrame) -> DataFrame:
     """Merge each room's live bookings into continuous occupied blocks.
 
@@ -173,5 +181,5 @@ __all__ = [
     "double_booked_pairs",
     "extension_conflicts",
     "live_bookings",
+    "occupancy_by_night",
 ]
-

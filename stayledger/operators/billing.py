@@ -121,6 +121,40 @@ def stale_totals_audit(folio: DataFrame, folio_line: DataFrame) -> DataFrame:
         | ~F.col("stored_tax").eqNullSafe(F.col("lines_tax")))
 
 
+def night_audit(folio: DataFrame, folio_line: DataFrame, payment: DataFrame) -> DataFrame:
+    """Room nights, room revenue, average rate and payments per hotel, day and currency.
+
+    A room line of a folio that is not cancelled charges its price once for each
+    of its days, from its check-in (or else the folio's) on. Payments count on
+    their own date and in their own currency, summed per folio before they meet
+    its hotel.
+    """
+    lines = distinct_lines(folio_line.where((F.col("line_type") == "room") & (F.col("qty") >= 1)).select(
+        "line_id", "folio_id", "qty", "price_unit", F.col("checkin_date").alias("line_checkin")))
+    start = F.to_date(F.coalesce("line_checkin", "checkin_date"))
+    nights = (
+        lines.join(folio.where(~F.col("state").eqNullSafe("cancel")).select(
+            "folio_id", "hotel_id", "checkin_date", "currency"), "folio_id")
+        .select("hotel_id", start.alias("start"), "currency", "price_unit",
+                F.explode(F.sequence(F.lit(0), F.col("qty") - 1)).alias("later"))
+        .select("hotel_id", F.date_add("start", F.col("later")).alias("day"), "currency",
+                F.lit(1).alias("nights"), F.col("price_unit").alias("revenue"),
+                F.lit(None).cast(TOTAL_TYPE).alias("paid")))
+    paid = (
+        payment.groupBy("folio_id", F.col("payment_date").alias("day"), "currency")
+        .agg(F.sum("amount").cast(TOTAL_TYPE).alias("paid"))
+        .join(folio.select("folio_id", "hotel_id"), "folio_id", "left")
+        .select("hotel_id", "day", "currency", F.lit(0).alias("nights"),
+                F.lit(None).cast(MONEY_TYPE).alias("revenue"), "paid"))
+    daily = nights.unionByName(paid).groupBy("hotel_id", "day", "currency").agg(
+        F.sum("nights").alias("room_nights"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(TOTAL_TYPE).alias("room_revenue"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast(TOTAL_TYPE).alias("payments"))
+    rate = F.when(F.col("room_nights") > 0, F.round(F.col("room_revenue") / F.col("room_nights"), 2))
+    return daily.select("hotel_id", "day", "currency", "room_nights", "room_revenue",
+                        rate.cast(MONEY_TYPE).alias("average_rate"), "payments")
+
+
 def payment_ledger(payment: DataFrame) -> DataFrame:
     """Each folio's payments as detail rows, plus one total row per folio."""
     p = payment.where(F.col("folio_id").isNotNull())

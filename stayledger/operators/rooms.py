@@ -1,10 +1,13 @@
-"""Room board and housekeeping: statuses, dirty marking and the status cycle."""
+"""Room board and housekeeping: statuses, dirty marking, the status cycle and turnaround."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.operators.events import valid_events
+from stayledger.operators.intervals import next_in_order, previous_in_order
+
 DIRTY_COLOR = 7
 
 
@@ -73,6 +76,25 @@ def advance_room_status(room: DataFrame, ids: DataFrame) -> DataFrame:
                       else F.col(c) for c in room.columns])
 
 
+def room_turnaround(desk_event: DataFrame, room: DataFrame) -> DataFrame:
+    """How long rooms stayed dirty: one row per spell, named by its first event.
+
+    A spell starts when a room turns dirty and ends with its next other status.
+    Further dirty events do not restart it; while it lasts, its end is NULL.
+    """
+    ev = valid_events(desk_event, ("room_status",)).select(
+        "room_id", "event_id", "event_ts", "status")
+    changes = previous_in_order(ev, ["room_id"], "event_ts", "event_id", ["status"], ntz=False).where(
+        ~F.col("status").eqNullSafe(F.col("prev_status"))).select(*ev.columns)
+    spells = next_in_order(changes, ["room_id"], "event_ts", "event_id", ["status"], ntz=False).where(
+        F.col("status") == "dirty")
+    micros = F.unix_micros("next_event_ts") - F.unix_micros("event_ts")
+    return spells.join(room.select("room_id", "hotel_id"), "room_id", "left").select(
+        "event_id", "room_id", "hotel_id", F.col("event_ts").alias("dirty_from"),
+        F.col("next_event_ts").alias("released_at"), "next_status",
+        F.floor(micros / 1_000_000).cast("long").alias("seconds_dirty"))
+
+
 def catalog_by_category(room: DataFrame) -> DataFrame:
     """Rooms, distinct hotels and total capacity per exact category text."""
     return room.groupBy("category").agg(

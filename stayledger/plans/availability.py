@@ -85,6 +85,20 @@ FROM h CROSS JOIN n LEFT JOIN bc ON bc.hotel_id = h.hotel_id AND bc.night = n.ni
 """
 
 
+def occupancy_by_night(spark: SparkSession, data_dir: str,
+                       nights: tuple[dt.date, dt.date] = DEFAULT_NIGHTS) -> DataFrame:
+    """Nights sold and occupancy rate per hotel for each night of ``nights``."""
+    t = Tables(spark, data_dir)
+    return ops.occupancy_by_night(t.room, t.booking, nights[0], nights[1])
+
+
+OCCUPANCY_BY_NIGHT_SQL = f"""
+SELECT hotel_id, night, rooms, blocked AS nights_sold,
+       CAST(blocked AS DOUBLE) / rooms AS occupancy_rate
+FROM ({AVAILABILITY_CALENDAR_SQL}) c
+"""
+
+
 def booking_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's live bookings merged into continuous occupied blocks."""
     t = Tables(spark, data_dir)

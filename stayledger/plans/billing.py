@@ -114,6 +114,35 @@ WHERE stored_untaxed IS DISTINCT FROM lines_untaxed OR stored_tax IS DISTINCT FR
 """
 
 
+def night_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily closing of every hotel: nights charged, revenue, average rate and payments."""
+    t = Tables(spark, data_dir)
+    return ops.night_audit(t.folio, t.folio_line, t.payment)
+
+
+NIGHT_AUDIT_SQL = """
+WITH l AS (SELECT DISTINCT line_id, folio_id, qty, price_unit, checkin_date FROM folio_line
+           WHERE line_type = 'room' AND qty >= 1),
+n AS (SELECT f.hotel_id, CAST(coalesce(l.checkin_date, f.checkin_date) AS DATE) AS start,
+             f.currency, l.price_unit, unnest(range(l.qty)) AS later
+      FROM l JOIN folio f ON f.folio_id = l.folio_id WHERE f.state IS DISTINCT FROM 'cancel'),
+a AS (SELECT hotel_id, start + CAST(later AS INTEGER) AS day, currency, 1 AS nights,
+             price_unit AS revenue, NULL AS paid FROM n
+      UNION ALL
+      SELECT f.hotel_id, p.payment_date, p.currency, 0, NULL, p.amount
+      FROM payment p LEFT JOIN folio f ON f.folio_id = p.folio_id),
+d AS (SELECT hotel_id, day, currency, CAST(sum(nights) AS BIGINT) AS room_nights,
+             CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,2)) AS room_revenue,
+             CAST(coalesce(sum(paid), 0) AS DECIMAL(28,2)) AS payments
+      FROM a GROUP BY hotel_id, day, currency)
+SELECT hotel_id, day, currency, room_nights, room_revenue,
+       CASE WHEN room_nights > 0 THEN CAST(sign(room_revenue) * (
+         (CAST(abs(room_revenue) * 200 AS HUGEINT) + room_nights) // (2 * room_nights)) / 100.0
+         AS DECIMAL(18,2)) END AS average_rate, payments
+FROM d
+"""
+
+
 def payment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folio's payments as detail rows plus one total row per folio."""
     t = Tables(spark, data_dir)

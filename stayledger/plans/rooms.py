@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.operators import rooms as ops
+from stayledger.plans.lifecycle import VALID_EVENTS_SQL
 from stayledger.session import new_run_dir
 from stayledger.sources.snapshots import read_snapshot, write_snapshot
 from stayledger.sources.tables import Tables
@@ -67,6 +68,26 @@ FROM room
 """
 
 
+def room_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each room stayed dirty before housekeeping released it."""
+    t = Tables(spark, data_dir)
+    return ops.room_turnaround(t.desk_event, t.room)
+
+
+ROOM_TURNAROUND_SQL = f"""
+WITH e AS (SELECT room_id, event_id, event_ts, status,
+                  lag(status) OVER (PARTITION BY room_id ORDER BY event_ts, event_id) AS earlier
+           FROM ({VALID_EVENTS_SQL}) v WHERE kind = 'room_status'),
+s AS (SELECT *, lead(event_ts) OVER w AS released_at, lead(status) OVER w AS next_status
+      FROM e WHERE status IS DISTINCT FROM earlier
+      WINDOW w AS (PARTITION BY room_id ORDER BY event_ts, event_id))
+SELECT s.event_id, s.room_id, r.hotel_id, s.event_ts AS dirty_from, s.released_at, s.next_status,
+       CAST(floor((epoch_us(s.released_at) - epoch_us(s.event_ts)) / 1000000.0) AS BIGINT)
+         AS seconds_dirty
+FROM s LEFT JOIN room r ON r.room_id = s.room_id WHERE s.status = 'dirty'
+"""
+
+
 def catalog_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rooms, hotels and capacity per room category."""
     t = Tables(spark, data_dir)
