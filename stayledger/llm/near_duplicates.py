@@ -33,6 +33,8 @@ SYMBOLS, CHUNKS, MAX_ERRORS = 32, 8, 15
 SHINGLE = 5
 #: Documents compared in one block; larger groups are dealt to pairs of blocks.
 BLOCK = 800
+#: Bits that mark the documents to compare; they take 8 MB on every executor.
+MAP_BITS = 1 << 26
 
 _WIDTH = SYMBOLS // CHUNKS
 _FACTORS = words.mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -140,10 +142,10 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.85) -> DataFrame
         "a", F.col("doc_id").alias("b"))
     entries = saved(
         named.join(sets, ["set_key", "doc_id"], "left_semi")
-        .select("doc_id", F.explode("keys").alias("key")).distinct(), "keys")
+        .select("doc_id", F.explode("keys").alias("key")), "keys")
     first = saved(
-        entries.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-        .where("n > 1").drop("n"), "first")
+        entries.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first < last").drop("last"), "first")
     met = saved(entries.join(first, "key").where("doc_id <> first")
                 .select("first", "doc_id").distinct(), "met")
     links = _compare(docs, met, threshold)
@@ -156,6 +158,27 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.85) -> DataFrame
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def _mostly_in(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is in ``ids``, and few others.
+
+    An exact join must follow. This one marks hashed ids in bitmaps of
+    ``MAP_BITS`` in total, which may be sent everywhere at any size of the
+    corpus, and so spares the other texts the shuffle.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+    maps = (
+        ids.select(place.alias("place"))
+        .select("place", F.bitmap_bucket_number("place").alias("bucket")).repartition("bucket")
+        .groupBy("bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("map")))
+    bit = F.bitmap_bit_position("place")
+    byte = F.conv(F.hex(F.substring("map", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10)
+    return (
+        texts.withColumn("place", place).withColumn("bucket", F.bitmap_bucket_number("place"))
+        .join(F.broadcast(maps), "bucket")
+        .where(F.getbit(byte.cast("long"), (bit % 8).cast("int")) == 1)
+        .select(*texts.columns))
+
+
 def _compare(docs: DataFrame, met: DataFrame, threshold: float) -> DataFrame:
     """Links between documents that met the same first one, in blocks of bounded size.
 
@@ -176,8 +199,9 @@ def _compare(docs: DataFrame, met: DataFrame, threshold: float) -> DataFrame:
     ).select("first", "doc_id", "low",
              F.explode(F.sequence(F.col("low"), F.col("parts") - 1)).alias("high"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    compared = met.select(F.explode(F.array("first", "doc_id")).alias("doc_id"))
     return (
-        texts.where("doc_id is not null and text is not null")
+        _mostly_in(texts.where("doc_id is not null and text is not null"), compared)
         .join(dealt.unionByName(leaders), "doc_id")
         .select("first", "low", "high", "doc_id", "text")
         .groupBy("first", "low", "high").applyInPandas(_linker(threshold), "a long, b long"))
