@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-@F.pandas_udf(T.StringType())
-def nfc(text: pd.Series) -> pd.Series:
+@F.arrow_udf(T.StringType())
+def _to_nfc(text: pa.Array) -> pa.Array:
+    return pc.utf8_normalize(text, form="NFC")
+
+
+# Marked so that a filter on the result does not compute it a second time.
+_to_nfc_once = _to_nfc.asNondeterministic()
+
+
+def nfc(text: Column) -> Column:
     """Unicode NFC form, so composed and decomposed accents compare equal.
 
-    Spark has no built-in Unicode normalization; this runs on Arrow batches.
+    Spark has no built-in Unicode normalization; Arrow does it for whole batches.
     """
-    return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
+    return _to_nfc_once(text)
 
 
 def name_key(name: Column) -> Column:
@@ -33,3 +40,14 @@ def vat_key(vat: Column) -> Column:
 def email_key(email: Column) -> Column:
     e = F.lower(F.trim(nfc(email)))
     return F.when(e != "", e)
+
+
+def text_key(text: Column) -> Column:
+    """Text compared without case or surrounding white space; NULL when nothing is left."""
+    key = F.lower(F.regexp_replace(nfc(text), r"(?U)^\s+|\s+$", ""))
+    return F.nullif(key, F.lit(""))
+
+
+def id_key(text: Column) -> Column:
+    """Letters and digits of an id number, whatever their case; NULL when nothing is left."""
+    return F.nullif(F.lower(F.regexp_replace(nfc(text), r"[^\p{L}\p{Nd}]", "")), F.lit(""))

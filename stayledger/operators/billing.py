@@ -296,3 +296,34 @@ def link_payments_to_invoices(payment: DataFrame, invoice: DataFrame,
     if links is not None:
         new = new.unionByName(links.select("payment_id", "invoice_id", "folio_id"))
     return new.dropDuplicates(["payment_id", "invoice_id"])
+
+
+def invoice_folios(folio: DataFrame, folio_line: DataFrame, payment: DataFrame,
+                   ids: DataFrame, last_invoice_id: int) -> DataFrame:
+    """The invoice that each folio in ``ids`` gets, or why it gets none.
+
+    Folios marked ``to invoice`` that have a line are invoiced. The folio_id
+    (above 0) is added to ``last_invoice_id`` for the new id, so a task that
+    runs again numbers its invoices alike and no sort of all folios is needed.
+    """
+    batch = folio.join(ids.select("folio_id").distinct(), "folio_id", "left_semi").select(
+        "folio_id", "partner_id", "currency", "invoice_status")
+    open_ids = batch.where(F.col("invoice_status") == "to invoice").select("folio_id")
+    totals = line_totals(folio_line.join(open_ids, "folio_id", "left_semi"))
+    paid = payments_by_folio(payment.join(open_ids, "folio_id", "left_semi"))
+    reason = (F.when(~F.col("invoice_status").eqNullSafe("to invoice"), "not to invoice")
+              .when(F.col("lines").isNull(), "no lines"))
+    values = {
+        "invoice_id": F.lit(last_invoice_id) + F.col("folio_id"),
+        "partner_id": F.col("partner_id"),
+        "currency": F.col("currency"),
+        "lines": F.col("lines"),
+        "amount_untaxed": F.coalesce("lines_untaxed", zero_money()).cast(MONEY_TYPE),
+        "amount_tax": F.coalesce("lines_tax", zero_money()).cast(MONEY_TYPE),
+        "payments": F.coalesce("payment_count", F.lit(0)).cast("long"),
+    }
+    return (
+        batch.join(totals, "folio_id", "left").join(paid, "folio_id", "left")
+        .withColumn("reject_reason", reason)
+        .select("folio_id", *[F.when(F.col("reject_reason").isNull(), v).alias(k)
+                              for k, v in values.items()], "reject_reason"))

@@ -71,14 +71,18 @@ def adults(companion_ids: Column) -> Column:
     return (F.lit(1) + F.coalesce(F.size(F.array_distinct(companion_ids)), F.lit(0))).cast("int")
 
 
-def invoice_line_labels(invoice_line: DataFrame, room: DataFrame) -> DataFrame:
-    """Print labels of invoice lines: lines that sell a room get the room prefix."""
+def with_line_labels(invoice_line: DataFrame, room: DataFrame) -> DataFrame:
+    """Invoice lines plus ``is_room`` and their print label; lines that sell a room get a prefix."""
     products = room.select("product_id").distinct().withColumn("_room", F.lit(True))
-    j = invoice_line.join(products, "product_id", "left")
     is_room = F.coalesce("_room", F.lit(False))
-    return j.select("invoice_id", "line_id", is_room.alias("is_room"),
-                    F.when(is_room, F.concat(F.lit(ROOM_PREFIX), F.col("name")))
-                    .otherwise(F.col("name")).alias("label"))
+    label = F.when(is_room, F.concat(F.lit(ROOM_PREFIX), F.col("name"))).otherwise(F.col("name"))
+    return invoice_line.join(products, "product_id", "left").select(
+        *[F.col(c) for c in invoice_line.columns], is_room.alias("is_room"), label.alias("label"))
+
+
+def invoice_line_labels(invoice_line: DataFrame, room: DataFrame) -> DataFrame:
+    """The print label of every invoice line."""
+    return with_line_labels(invoice_line, room).select("invoice_id", "line_id", "is_room", "label")
 
 
 def label_catalog(spark: SparkSession) -> DataFrame:

@@ -15,9 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.operators import lifecycle, reports
+from stayledger.operators import billing, lifecycle, reports
 from stayledger.operators import rooms as room_ops
 from stayledger.operators import stay_changes as ops
+from stayledger.operators.stays import distinct_lines
 from stayledger.plans.common import (
     DEFAULT_NOW_SQL,
     THRESHOLD_SQL,
@@ -200,6 +201,40 @@ def restaurant_order_run(spark: SparkSession, data_dir: str, ids: DataFrame | No
     return out
 
 
+def folio_invoice_run(spark: SparkSession, data_dir: str, ids: DataFrame | None = None,
+                      links: DataFrame | None = None, run_dir: str | None = None) -> DataFrame:
+    """Invoice the folios in ``ids`` (every folio by default), one draft invoice each.
+
+    Writes the ``invoice`` and ``folio`` snapshots, the new invoices' labelled
+    ``invoice_line`` rows, the ``payment_invoice`` links of their payments added
+    to the earlier ``links``, and the ``rejected`` folios. A folio is marked as
+    invoiced, so a run on these snapshots does not invoice it again.
+    """
+    t = Tables(spark, data_dir)
+    ids = _all(t.folio, "folio_id", ids)
+    run = run_dir or new_run_dir(spark, "folio_invoice_run")
+    last = t.invoice.agg(F.max("invoice_id")).first()[0] or 0
+    write_snapshot(billing.invoice_folios(t.folio, t.folio_line, t.payment, ids, max(last, 0)),
+                   run, "result")
+    out = read_snapshot(spark, run, "result")
+    made = out.where(F.col("reject_reason").isNull())
+    new = made.select(
+        "invoice_id", "partner_id", "folio_id", "currency", F.lit("draft").alias("state"),
+        (F.col("amount_untaxed") + F.col("amount_tax")).cast("decimal(18,2)")
+        .alias("amount_total_signed"))
+    write_snapshot(t.invoice.unionByName(new, allowMissingColumns=True), run, "invoice")
+    numbers = made.select("folio_id", "invoice_id")
+    lines = distinct_lines(t.folio_line.join(numbers, "folio_id")).select(
+        "invoice_id", "line_id", "seq", "product_id", "name", "qty", "price_unit", "tax_rate")
+    write_snapshot(reports.with_line_labels(lines, t.room), run, "invoice_line")
+    write_snapshot(billing.link_payments_to_invoices(t.payment, new, links), run, "payment_invoice")
+    status = F.when(F.col("_invoice").isNotNull(), "invoiced").otherwise(F.col("invoice_status"))
+    folio = t.folio.join(numbers.withColumnRenamed("invoice_id", "_invoice"), "folio_id", "left")
+    write_snapshot(folio.withColumn("invoice_status", status).select(*t.folio.columns), run, "folio")
+    write_snapshot(out.where(F.col("reject_reason").isNotNull()).select("folio_id", "reject_reason"),
+                   run, "rejected")
+    return out
+
 
 CHECKOUT_RUN_SQL = f"""
 WITH th AS ({THRESHOLD_SQL}),
@@ -319,3 +354,26 @@ SELECT f.folio_id, f.partner_id, CASE WHEN fl.folio_id IS NOT NULL THEN true END
        CASE WHEN fl.folio_id IS NULL THEN 'no room line' END AS reject_reason
 FROM folio f LEFT JOIN fl ON fl.folio_id = f.folio_id AND fl.rn = 1
 """
+
+
+FOLIO_INVOICE_RUN_SQL = """
+WITH l AS (SELECT DISTINCT * FROM folio_line),
+s AS (SELECT folio_id, round(CAST(qty AS DECIMAL(10,0)) * price_unit, 2) AS sub, tax_rate FROM l),
+a AS (SELECT folio_id, count(*) AS lines, sum(sub) AS u,
+             sum(round(sub * coalesce(tax_rate, 0), 2)) AS t FROM s GROUP BY folio_id),
+p AS (SELECT folio_id, count(*) AS n FROM payment WHERE folio_id IS NOT NULL GROUP BY folio_id),
+b AS (SELECT f.folio_id, f.partner_id, f.currency, a.lines, a.u, a.t, coalesce(p.n, 0) AS n,
+             CASE WHEN f.invoice_status IS DISTINCT FROM 'to invoice' THEN 'not to invoice'
+                  WHEN a.lines IS NULL THEN 'no lines' END AS why
+      FROM folio f LEFT JOIN a USING (folio_id) LEFT JOIN p USING (folio_id))
+SELECT folio_id,
+       CASE WHEN why IS NULL THEN folio_id + (SELECT greatest(coalesce(max(invoice_id), 0), 0)
+                                              FROM invoice) END AS invoice_id,
+       CASE WHEN why IS NULL THEN partner_id END AS partner_id,
+       CASE WHEN why IS NULL THEN currency END AS currency,
+       CASE WHEN why IS NULL THEN lines END AS lines,
+       CASE WHEN why IS NULL THEN CAST(coalesce(u, 0) AS DECIMAL(18,2)) END AS amount_untaxed,
+       CASE WHEN why IS NULL THEN CAST(coalesce(t, 0) AS DECIMAL(18,2)) END AS amount_tax,
+       CASE WHEN why IS NULL THEN n END AS payments, why AS reject_reason
+FROM b
+"""
