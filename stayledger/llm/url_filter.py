@@ -44,14 +44,12 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     """``urls`` (url, host, path) with the features that need nothing but the URL."""
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     length = F.char_length(url)
-    # The letters in order, so that each one's share is the length of its run.
-    shares = F.transform(
-        F.array_distinct(F.col("letters")),
-        lambda c: F.size(F.filter("letters", lambda x: x == c)) / F.size("letters"))
+    # Each distinct letter's share of the URL, from what is left without it.
+    letters = F.filter(F.array_distinct(F.split(url, "")), lambda c: c != "")
+    shares = F.transform(letters, lambda c: (length - F.char_length(F.replace(url, c, F.lit("")))) / length)
     query = F.regexp_extract(url, r"(?s)\?([^#]*)", 1)
     return (
-        urls.withColumn("letters", F.split(F.substring(url, 1, 2000), ""))
-        .withColumn("shares", shares)
+        urls.withColumn("shares", shares)
         .withColumn("length", length)
         .withColumn("host_length", F.char_length("host"))
         .withColumn("depth", F.regexp_count("path", F.lit("/[^/]")))
@@ -63,7 +61,7 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         .withColumn("is_https", url.startswith("https").cast("int"))
         .withColumn("suffix", F.substring_index("host", ".", -1))
         .withColumn("domain", F.substring_index("host", ".", -2))
-        .drop("letters", "shares"))
+        .drop("shares"))
 
 
 def _suffix_statistics(urls: DataFrame) -> DataFrame:

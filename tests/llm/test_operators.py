@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,7 +20,7 @@ from stayledger.llm.licences import TEMPLATES, bigrams, scan_licences
 from stayledger.llm.main_text import extract_main_text, main_text
 from stayledger.llm.quality import quality_scores
 from stayledger.llm.toxicity import swap_groups, toxicity_scores
-from stayledger.llm.url_filter import judge_urls
+from stayledger.llm.url_filter import judge_urls, lexical_features
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -250,3 +252,12 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, tmp_path):
         assert bool(mixed) == bool(table)
         ids = [r.doc_id for r in mixed if r.doc_id is not None]
         assert len(ids) == len(set(ids)) and 1 not in ids
+
+
+def test_entropy_covers_the_whole_url(spark):
+    urls = ["", None, "aab", "http://x.org/" + "a" * 3000 + "b" * 3000, "é😀é😀"]
+    rows = spark.createDataFrame([(u, "", "") for u in urls], "url string, host string, path string")
+    for row in lexical_features(rows).select("url", "entropy").collect():
+        counts = Counter(row.url or "").values()
+        want = -sum(n / sum(counts) * math.log2(n / sum(counts)) for n in counts)
+        assert abs(row.entropy - want) < 1e-9
