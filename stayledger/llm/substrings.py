@@ -12,7 +12,8 @@ window whose words also start earlier in the corpus.
   through a backward search. Where the match reaches a window's length, its
   earliest occurrence tells whether the window repeats.
 * A passage in very many documents has as many different stretches at its ends.
-  Anchors with over ``MANY`` kinds are therefore dealt out window by window.
+  Under anchors with over ``MANY`` kinds, windows are therefore compared by their
+  hashes: an aggregate finds the first of equal ones and a join marks the others.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from itertools import compress
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,8 +82,41 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(ids, pa.int64()), *parts], ["doc_id", "anchor", "kind", "start", "windows"])
 
 
+def _windows(crowded: Broadcast):
+    """All windows under the sorted anchors ``crowded``, each with a hash of its words."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchors = crowded.value
+        for batch in batches:
+            found = [(np.zeros(0, np.int64),) * 4]
+            for doc_id, hashes in zip(batch.column(0).to_pylist(), words.hashed_texts(batch.column(1)), strict=True):
+                anchor, _, _, count = stretches(hashes)
+                wanted = anchors[np.minimum(np.searchsorted(anchors, anchor), len(anchors) - 1)] == anchor
+                if wanted.any():
+                    at = np.flatnonzero(np.repeat(wanted, count))  # stretches follow each other without gaps
+                    found.append((np.full(len(at), doc_id), np.repeat(anchor, count)[at],
+                                  words.runs(hashes, WINDOW)[at].view(np.int64), at))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(f)) for f in zip(*found, strict=True)],
+                                             ["doc_id", "anchor", "window", "start"])
+
+    return cut
+
+
+def _crowded_repeats(texts: DataFrame, crowded: np.ndarray) -> DataFrame:
+    """(doc_id, start, words) of the windows under ``crowded`` anchors that also start earlier."""
+    windows = saved(
+        texts.mapInArrow(_windows(texts.sparkSession.sparkContext.broadcast(np.sort(crowded))),
+                         "doc_id long, anchor long, window long, start long"), "windows")
+    firsts = (
+        windows.groupBy("anchor", "window")
+        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1"))
+    return (
+        windows.join(firsts.select("anchor", "window", "first"), ["anchor", "window"])
+        .where("doc_id <> first.doc_id or start <> first.start")
+        .select("doc_id", "start", F.lit(WINDOW).cast("long").alias("words")))
+
+
 def _passages(shards: int):
-    """Cut the listed stretches out of each text; those of crowded anchors window by window."""
+    """Cut the listed stretches out of each text."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts, wanted = batch.column(0).to_pylist(), batch.column(1), batch.column(2)
@@ -91,15 +126,8 @@ def _passages(shards: int):
                 whole = data.tobytes()
                 for first in rows[:-1]:
                     for s in wanted[row].as_py():
-                        if s["crowded"]:
-                            at = range(s["start"], s["start"] + s["windows"])
-                            pieces = [(i, i + WINDOW) for i in at]
-                        else:
-                            pieces = [(s["start"], s["start"] + s["windows"] + WINDOW - 1)]
-                        for a, b in pieces:
-                            text = whole[starts[first + a]:ends[first + b - 1]]
-                            name = hash_bytes(text) if s["crowded"] else s["anchor"]
-                            out.append((name % shards, ids[row], a, text))
+                        a, b = s["start"], s["start"] + s["windows"] + WINDOW - 1
+                        out.append((s["anchor"] % shards, ids[row], a, whole[starts[first + a]:ends[first + b - 1]]))
                     row += 1
             yield pa.RecordBatch.from_arrays([
                 pa.array([o[i] for o in out], t) for i, t in
@@ -109,13 +137,6 @@ def _passages(shards: int):
     return cut
 
 
-def hash_bytes(passage: bytes) -> int:
-    """A hash of a passage's words, whatever space stands between them."""
-    data = np.frombuffer(passage, np.uint8)
-    starts, ends, _ = words.cut_words(data, np.array([0, len(data)]))
-    return int(words.runs(words.hash_words(data, starts, ends), len(starts))[0])
-
-
 def _search(shard: pd.DataFrame) -> pd.DataFrame:
     """(doc_id, start, words) of the repeated windows in one shard, neighbours joined."""
     # In order of the corpus, so that a smaller place is an earlier one.
@@ -163,20 +184,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         found.join(kinds.where("n > 1").select("anchor", "kind", "first"), ["anchor", "kind"])
         .where("doc_id <> first.doc_id or start <> first.start")
         .select("doc_id", "start", (F.col("windows") + WINDOW - 1).alias("words")))
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    several = saved(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "several")
     listed = saved(
-        kinds.join(several, "anchor").groupBy("first.doc_id")
-        .agg(F.collect_list(F.struct(
-            "anchor", "first.start", "windows", (F.col("kinds") > MANY).alias("crowded"))).alias("wanted")),
-        "listed")
-    size = listed.select(F.sum(F.aggregate("wanted", F.lit(0).cast("long"), lambda n, s: n + F.when(
-        s["crowded"], s["windows"]).otherwise(F.lit(1).cast("long"))))).first()[0] or 0
+        kinds.join(several.where(F.col("kinds") <= MANY), "anchor").groupBy("first.doc_id")
+        .agg(F.collect_list(F.struct("anchor", "first.start", "windows")).alias("wanted")), "listed")
+    size = listed.select(F.sum(F.size("wanted"))).first()[0] or 0
     searched = (
         texts.join(listed, "doc_id").select("doc_id", "text", "wanted")
         .mapInArrow(_passages(1 + size // SHARD_STRETCHES),
                     "shard long, doc_id long, start long, passage binary")
         .groupBy("shard").applyInPandas(_search, "doc_id long, start long, words long"))
-    return again.unionByName(searched)
+    found_again = again.unionByName(searched)
+    crowded = several.where(F.col("kinds") > MANY).select("anchor").toPandas()["anchor"].to_numpy(np.int64)
+    return found_again.unionByName(_crowded_repeats(texts, crowded)) if len(crowded) else found_again
 
 
 def _cut(own: int):

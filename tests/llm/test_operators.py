@@ -88,6 +88,23 @@ def test_repeated_passages_match_a_scan_in_order(docs, monkeypatch, many):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in rows} == want
 
 
+def test_a_passage_in_many_documents_is_not_searched_in_one_task(spark, monkeypatch):
+    rng = random.Random(8)
+    shared = " ".join(f"s{i}" for i in range(30))
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(25)) for _ in range(600)]
+    rows = [(i, f"{a} {shared} {b}") for i, (a, b) in enumerate(zip(texts[::2], texts[1::2], strict=True))]
+    monkeypatch.setattr(substrings, "MANY", 50)
+    search = substrings._search
+
+    def small_search(shard):
+        assert len(shard) < 100
+        return search(shard)
+
+    monkeypatch.setattr(substrings, "_search", small_search)
+    left = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in left} == {i: 30 * (i > 0) for i in range(300)}
+
+
 def test_word_index_finds_every_occurrence():
     rng = np.random.default_rng(2)
     passages = [rng.integers(1, 4, rng.integers(5, 15)) for _ in range(40)]
