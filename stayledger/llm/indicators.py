@@ -52,10 +52,10 @@ def beginnings(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from _by_row(found, at)
 
 
-def shapes(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Buckets of runs of one to four word shapes of each text.
+def shapes_and_words(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Buckets of runs of one to four word shapes, and of one and two words, of each text.
 
-    A shape is the word's last characters other than letters, whether it holds
+    Words are lower-cased and lose up to three trailing symbols. A shape is the word's last characters other than letters, whether it holds
     a capital after its first character, whether it equals the word before it,
     and its length up to 3.
     """
@@ -68,19 +68,23 @@ def shapes(texts: pa.Array) -> Iterator[np.ndarray]:
         plain = _LETTER[data] | _UPPER[data]
         tail = np.zeros(len(starts), np.uint64)
         open_ = np.ones(len(starts), bool)
+        open_at_end = np.zeros(len(starts), np.int64)
         for back in range(1, 4):
             at = np.maximum(ends - back, 0)
             open_ &= (ends - back >= starts) & ~plain[at]
+            open_at_end += open_
             tail = tail * np.uint64(256) + np.where(open_, data[at], 0).astype(np.uint64)
         capitals = np.append(0, np.cumsum(_UPPER[data]))
         shouted = capitals[ends] - capitals[np.minimum(starts + 1, ends)] > 0
         same = np.append(False, hashes[1:] == hashes[:-1])
         shape = words.mix(tail * np.uint64(16) + shouted * np.uint64(8) + same * np.uint64(4)
                           + np.minimum(ends - starts, 3).astype(np.uint64))
+        bare = np.where(open_at_end < ends - starts, ends - open_at_end, ends)
+        plain_words = words.hash_words(data, starts, bare, lower=True)
         found, at = [], []
-        for n in range(1, 5):
-            runs = _buckets(words.runs(shape, n) + np.uint64(n))
-            inside = np.zeros(len(shape), bool)
+        for items, n in [*((shape, n) for n in range(1, 5)), (plain_words, 1), (plain_words, 2)]:
+            runs = _buckets(words.runs(items, n) + np.uint64(n))
+            inside = np.zeros(len(items), bool)
             inside[:len(runs)] = True
             for k in range(1, n):  # a run does not go on into the next text
                 inside[np.maximum(rows[1:] - k, 0)] = False

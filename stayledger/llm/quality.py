@@ -1,6 +1,6 @@
 """Quality scores from naive Bayes support vectors.
 
-Indicators of word-shape n-grams are scaled by the log ratio of how often good
+Indicators of n-grams of words and of their shapes are scaled by the log ratio of how often good
 and bad texts have them. A linear model with hinge loss is fitted to them by
 dual coordinate descent, and its margins are mapped to probabilities.
 """
@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from stayledger.llm.indicators import BUCKETS, labelled_sample, score_texts, shapes
+from stayledger.llm.indicators import BUCKETS, labelled_sample, score_texts, shapes_and_words
 
 #: Labelled documents that the model learns from, at most.
 SAMPLE_ROWS = 10_000
@@ -92,8 +92,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
 
     ``labels`` (doc_id, quality) marks some documents 0 or 1; other labels are
     ignored, and at most ``rows`` are used. Only the text decides a score. NULL
-    and empty texts get the score of a text without shapes, and without labels
+    and empty texts get the score of a text without words, and without labels
     of both kinds all scores are equal.
     """
-    weights, bias = fit(labelled_sample(docs, labels, "quality", rows, shapes))
-    return score_texts(docs, weights, bias, shapes)
+    weights, bias = fit(labelled_sample(docs, labels, "quality", rows, shapes_and_words))
+    return score_texts(docs, weights, bias, shapes_and_words)

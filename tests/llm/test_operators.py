@@ -257,6 +257,17 @@ def test_classifiers_on_held_out_texts(spark):
     assert abs(a - b) < 0.05 and swap_groups("Women, men") == "men, women"
 
 
+def test_quality_shows_in_words_alone(spark):
+    # Adverts and prose made up for the test, with the same punctuation and word lengths.
+    rng = random.Random(6)
+    kinds = (["offer", "bargain", "discount", "order", "voucher"], ["river", "history", "mountain", "theory", "village"])
+    rows = [(i, " ".join(rng.choice(kinds[i % 2] + ["people", "every", "around"] * 2) for _ in range(15)) + ".")
+            for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    scores = quality_scores(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    assert sum((r.score > 0.5) == r.doc_id % 2 for r in scores if r.doc_id >= 200) >= 190
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, tmp_path):
     rows = [*_texts(), (None, "no id " * 9, None, None, None), (None, None, None, None, None), _texts()[1]]
     for name, table in (("some", rows), ("none", [])):
