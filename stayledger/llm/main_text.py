@@ -25,6 +25,8 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
     r"cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|"
     r"respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Furniture that can hold more text than the article itself.
+WORDY = re.compile(r"comments?|disqus|respond|cookies?|consent|modal|popup|notices?", re.IGNORECASE)
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure "
     "h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead "
@@ -41,8 +43,12 @@ CLOSED_BY_OWN = {"li": ("ul", "ol"), "dd": ("dl",), "dt": ("dl",), "td": ("tr",
 class _Page(HTMLParser):
     """Elements as parallel lists, in page order, and the blocks of text inside them."""
 
-    def __init__(self) -> None:
+    def __init__(self, layout: frozenset[int] = frozenset()) -> None:
+        """``layout``: elements to keep although their names hold a word for furniture."""
         super().__init__(convert_charrefs=True)
+        self.layout = layout
+        self.named: dict[int, float] = {}  # elements named like furniture, and the share of text that clears them
+        self.barred, self.plain = [False], [0]  # dropped whatever the names are; characters outside links
         self.tags, self.parents, self.dropped = ["html"], [-1], [False]
         self.open = [0]
         self.links = 0
@@ -90,19 +96,25 @@ class _Page(HTMLParser):
         above = self.open[-1]
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         inside_article = any(self.tags[i] in ARTICLES for i in self.open)
+        element = len(self.tags)
         self.tags.append(tag)
         self.parents.append(above)
-        self.dropped.append(
-            self.dropped[above] or tag in DROPPED or (tag == "header" and not inside_article)
-            or (tag not in ("body", "html", *ARTICLES) and bool(named) and bool(FURNITURE.search(named)))
-            or any(k == "hidden" for k, _ in attrs))
-        self.open.append(len(self.tags) - 1)
+        if tag not in ("body", "html", *ARTICLES) and named and FURNITURE.search(named):
+            self.named[element] = 0.9 if WORDY.search(named) else 0.5
+        self.barred.append(self.barred[above] or tag in DROPPED or (tag == "header" and not inside_article)
+                           or any(k == "hidden" for k, _ in attrs))
+        self.plain.append(0)
+        self.dropped.append(self.dropped[above] or self.barred[element]
+                            or (element in self.named and element not in self.layout))
+        self.open.append(element)
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         self._close_last(tag)
 
     def handle_data(self, data: str) -> None:
+        if not self.links and not self.barred[self.open[-1]]:
+            self.plain[self.open[-1]] += len(data.strip())
         if not self.dropped[self.open[-1]]:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0
@@ -111,6 +123,38 @@ class _Page(HTMLParser):
         return self.parse_bogus_comment(i)
 
 
+def _layout(page: _Page) -> frozenset[int]:
+    """Elements named like furniture that are the layout around the page's text.
+
+    Such an element holds the page's articles or most of its text, and no
+    article lies beside it.
+    """
+    n = len(page.tags)
+    text = list(page.plain)
+    articles = [int(t in ARTICLES and not b) for t, b in zip(page.tags, page.barred, strict=True)]
+    own = list(articles)
+    for i in range(n - 1, 0, -1):
+        text[page.parents[i]] += text[i]
+        articles[page.parents[i]] += articles[i]
+    # Articles by the innermost element around them that is named like furniture.
+    group, inside, count = [0] * n, [0] * n, [0] * n
+    for i in range(1, n):
+        above = page.parents[i]
+        group[i] = i if i in page.named else group[above]
+        inside[i] = inside[above] + own[i]
+        count[group[i]] += own[i]
+    outer, found = {0: count[0]}, set()
+    for i, share in page.named.items():
+        above = page.parents[i]
+        around = group[above]
+        outer[i] = outer[around] + count[i]
+        if page.barred[i] or (around and around not in found) or outer[around] > inside[above]:
+            continue
+        if (articles[i] and not inside[above]) or text[i] > share * text[0]:
+            found.add(i)
+    return frozenset(found)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one a line; empty if there is none.
 
@@ -120,6 +164,10 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    if page.named and (layout := _layout(page)):
+        page = _Page(layout)
+        page.feed(html or "")
+        page.close()
     n = len(page.tags)
     scores, length, linked = [0.0] * n, [0] * n, [0] * n
     for element, text, in_links in page.blocks:

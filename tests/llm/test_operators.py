@@ -221,6 +221,17 @@ def test_main_text_leaves_out_page_furniture(spark):
         (1, len(main_text(html))), (2, 0)]
 
 
+def test_main_text_keeps_layout_named_like_furniture():
+    text = "<p>A long paragraph, with commas, that is the article of the page.</p>"
+    assert main_text(f'<div class="site no-sidebar"><article>{text}</article></div>').startswith("A long")
+    assert main_text(f'<div class="content has-sidebar">{text}</div><div class="sidebar">More</div>') == text[3:-4]
+    # Furniture beside or inside an article stays out, also where it holds articles itself.
+    card = '<div class="related"><article><p>Card, card, card</p></article></div>'
+    for page in (f"<main>{text}{card}</main>", f'<div class="no-sidebar"><article>{text}</article>{card}</div>',
+                 f'<div>{text}</div><div id="comments"><p>{"Nice, great! " * 20}</p></div>'):
+        assert main_text(page) == text[3:-4]
+
+
 def test_url_rules_and_trees(spark):
     urls = ["http://a.net/x", "https://Sub.Example.NET/en/1?q=/de/", "http://example.com/de/", "http://b.org/fr/2#a",
             "http://xnet/", "http://c.com/1", None, "no url", "http://c.org", "ftp://notexample.com/de/"]
