@@ -3,7 +3,7 @@
 Every paragraph earns points for its length and its commas and passes them to
 its parent, half of them to its grandparent. An element's score is lowered by
 the share of its text that lies in links. The best element and those of its
-siblings that also look like text make up the article.
+siblings that also look like text, however short, make up the article.
 """
 
 from __future__ import annotations
@@ -196,7 +196,8 @@ def main_text(html: str | None) -> str:
     for i in range(n):
         sibling = i and page.parents[i] == page.parents[best] and page.tags[best] not in ARTICLES and (
             scores[i] >= max(3.0, 0.2 * scores[best])
-            or (page.tags[i] in PARAGRAPHS and density[i] < 0.25 and length[i] > 0))
+            or ((page.tags[i] in PARAGRAPHS or page.tags[i] == page.tags[best])
+                and density[i] < 0.25 and length[i] > 0))
         kept[i] = i == best or bool(sibling) or (i > 0 and kept[page.parents[i]])
     return "\n".join(text for element, text, _ in page.blocks if kept[element])
 

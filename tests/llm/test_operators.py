@@ -232,6 +232,13 @@ def test_main_text_keeps_layout_named_like_furniture():
         assert main_text(page) == text[3:-4]
 
 
+def test_main_text_keeps_short_sections():
+    long = "word, and, " + "more " * 60 + "words."
+    page = (f"<body><div><h2>One</h2><p>{long}</p></div><div><h2>Two</h2><p>Short.</p></div>"
+            "<div><a href=/>Home</a> <a href=/b>Other</a></div></body>")
+    assert main_text(page) == f"One\n{long}\nTwo\nShort."
+
+
 def test_url_rules_and_trees(spark):
     urls = ["http://a.net/x", "https://Sub.Example.NET/en/1?q=/de/", "http://example.com/de/", "http://b.org/fr/2#a",
             "http://xnet/", "http://c.com/1", None, "no url", "http://c.org", "ftp://notexample.com/de/"]
