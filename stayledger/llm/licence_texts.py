@@ -29,6 +29,30 @@ _BSD_DISCLAIMER = (
     "POSSIBILITY OF SUCH DAMAGE."
 )
 
+
+
+def _gnu(name: str, terms: str) -> str:
+    """The usual notice of a GNU licence; ``terms`` holds its name and version."""
+    return (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the "
+        f"{terms} This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+        "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the "
+        f"{name} for more details.")
+
+
+def _gnu_templates(licence: str, name: str, version: str) -> tuple[tuple[str, str], ...]:
+    """Notices for one version alone, and for it or any later one."""
+    by = "as published by the Free Software Foundation"
+    later = f"{name} {by}, either version {version} of the License, or (at your option) any later version."
+    return (
+        (licence, f"This work is licensed under the {name}, version {version}."),
+        (licence, _gnu(name, f"{name} version {version} {by}.")),
+        (licence, _gnu(name, f"{name} {by}, version {version} of the License.")),
+        (f"{licence}-or-later", _gnu(name, later)),
+        (f"{licence}-or-later", _gnu(name, later).replace("This program", "This library")),
+    )
+
+
 #: (licence, text): full texts of short licences, the usual notices of long ones.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -52,14 +76,13 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", (
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.")),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
-        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the "
-        "GNU General Public License for more details.")),
+    *_gnu_templates("GPL-1.0", "GNU General Public License", "1"),
+    *_gnu_templates("GPL-2.0", "GNU General Public License", "2"),
+    *_gnu_templates("GPL-3.0", "GNU General Public License", "3"),
+    *_gnu_templates("LGPL-2.0", "GNU Library General Public License", "2"),
+    *_gnu_templates("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    *_gnu_templates("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    *_gnu_templates("AGPL-3.0", "GNU Affero General Public License", "3"),
     ("ISC", (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies. "

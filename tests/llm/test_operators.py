@@ -16,7 +16,7 @@ import corpus_pipeline
 from stayledger.llm import decontamination, mixing, near_duplicates, substrings
 from stayledger.llm.fingerprints import GRAM, WINDOW, as_text, hashes, likeness, winnow, with_next
 from stayledger.llm.fm_index import WordIndex
-from stayledger.llm.licences import TEMPLATES, bigrams, scan_licences
+from stayledger.llm.licences import TEMPLATES, THRESHOLD, Templates, bigrams, scan_licences
 from stayledger.llm.main_text import extract_main_text, main_text
 from stayledger.llm.quality import quality_scores
 from stayledger.llm.toxicity import swap_groups, toxicity_scores
@@ -207,6 +207,19 @@ def test_licences_by_dice_coefficient(spark):
     assert (found[1].notices[0].first_line, found[1].n_notices) == (2, 1)
 
 
+def test_neighbouring_gnu_versions_are_told_apart():
+    notice = ("This {2} is free software; you can redistribute it and/or modify it\nunder the terms of the GNU {0}General "
+              "Public License as published by\nthe Free Software Foundation; either version {1} of the License, or\n(at your "
+              "option) any later version.\n\nThis {2} is distributed in the hope that it will be useful,\nbut WITHOUT ANY "
+              "WARRANTY; without even the implied warranty of\nMERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the\n"
+              "GNU {0}General Public License for more details.")
+    compared = Templates(TEMPLATES, THRESHOLD)
+    for kind, version, what, licence in (
+            ("", "2", "program", "GPL-2.0"), ("", "3", "program", "GPL-3.0"), ("Lesser ", "2.1", "library", "LGPL-2.1"),
+            ("Lesser ", "3", "library", "LGPL-3.0"), ("Affero ", "3", "program", "AGPL-3.0")):
+        assert [m[0] for m in compared.scan(notice.format(kind, version, what))] == [f"{licence}-or-later"]
+
+
 def test_main_text_leaves_out_page_furniture(spark):
     html = """<html><head><title>t</title><script>var a="</p>";</script></head><body><header>Site</header>
       <nav><a href=/>Home</a></nav><div class="ad-banner">Buy, buy, buy</div><article><h1>Caf&eacute;</h1>
