@@ -1,7 +1,7 @@
 """Licence notices in documents, by Dice coefficient with licence templates.
 
-Texts and templates are normalised to lower-cased words. A run of lines matches
-a template when the Dice coefficient of their sets of word bigrams reaches the
+Texts and templates are normalised to lower-cased words. A run of sentences
+or lines matches a template when the Dice coefficient of their sets of word bigrams reaches the
 threshold. Two sets can only reach it when their sizes are close, so these
 bounds decide which templates a run is compared with and how long a run can be.
 """
@@ -19,6 +19,7 @@ from stayledger.llm.licence_texts import TEMPLATES
 
 THRESHOLD = 0.85
 _WORD = re.compile(r"[^\W_]+")
+_ENDS = re.compile(r"(?<=[.,:;!?)])\s+|\s+(?=[(])")
 _NOTICES = "array<struct<licence:string,score:double,first_line:int,last_line:int>>"
 
 
@@ -29,19 +30,24 @@ def bigrams(text: str) -> set[tuple[str, str]]:
 
 
 class Templates:
-    """Templates by size, with the bounds on the size of what can match them."""
+    """Templates by size, and what of a text can match them."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...], threshold: float):
         self.threshold = threshold
         self.sets = sorted(((name, bigrams(text)) for name, text in templates), key=lambda t: len(t[1]))
-        self.known = set().union(*(s for _, s in self.sets))
-        # 2 * min(a, b) >= threshold * (a + b) bounds the size b for a given a.
-        self.most = max((len(s) for _, s in self.sets), default=0) * (2 - threshold) / threshold
 
-    def best(self, found: set) -> tuple[float, str]:
+    def possible(self, found: set) -> list[tuple[str, set]]:
+        """Templates that a part of a text with the bigrams ``found`` can match.
+
+        A match shares at least threshold / (2 - threshold) of the template's bigrams.
+        """
+        least = self.threshold / (2 - self.threshold) - 1e-9
+        return [(name, own) for name, own in self.sets if own and len(found & own) >= least * len(own)]
+
+    def best(self, found: set, templates: list[tuple[str, set]]) -> tuple[float, str]:
         """The highest coefficient and its licence; (0, "") if none reaches the threshold."""
         top, n = (0.0, ""), len(found)
-        for name, own in self.sets:
+        for name, own in templates:
             if 2 * min(n, len(own)) >= self.threshold * (n + len(own)):
                 score = 2 * len(found & own) / (n + len(own))
                 if score >= self.threshold and score > top[0]:
@@ -51,11 +57,19 @@ class Templates:
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(licence, score, first line, last line) of the best separate matches, in order.
 
-        A run starts and ends at lines that hold a template's bigram; blank lines
-        inside it do not count.
+        A run starts and ends at parts of sentences that hold a template's bigram;
+        blank lines inside it do not count.
         """
-        lines = [_WORD.findall(line.lower()) for line in (text or "").split("\n")]
-        related = [any(b in self.known for b in zip(w, w[1:], strict=False)) or len(w) == 1 for w in lines]
+        templates = self.possible(bigrams(text or ""))
+        if not templates:
+            return []
+        known = set().union(*(own for _, own in templates))
+        # 2 * min(a, b) >= threshold * (a + b) bounds the size b for a given a.
+        most = max(len(own) for _, own in templates) * (2 - self.threshold) / self.threshold
+        parts = [(number, _WORD.findall(part.lower())) for number, line in enumerate(text.split("\n"))
+                 for part in _ENDS.split(line)]
+        lines = [found for _, found in parts]
+        related = [any(b in known for b in zip(w, w[1:], strict=False)) or len(w) == 1 for w in lines]
         matches = []
         for first, start in enumerate(related):
             if not start:
@@ -69,9 +83,9 @@ class Templates:
                     found.add((before, line[0]))
                 found.update(zip(line, line[1:], strict=False))
                 before = line[-1]
-                if len(found) > self.most:
+                if len(found) > most:
                     break
-                if related[last] and (top := self.best(found))[0]:
+                if related[last] and (top := self.best(found, templates))[0]:
                     matches.append((top[1], top[0], first, last))
         taken, chosen = set(), []
         for match in sorted(matches, key=lambda m: (-m[1], m[2] - m[3], m[2])):
@@ -79,7 +93,8 @@ class Templates:
             if taken.isdisjoint(span):
                 taken.update(span)
                 chosen.append(match)
-        return sorted(chosen, key=lambda m: m[2])
+        chosen.sort(key=lambda m: m[2])
+        return [(name, score, parts[first][0], parts[last][0]) for name, score, first, last in chosen]
 
 
 def scan_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,

@@ -207,6 +207,15 @@ def test_licences_by_dice_coefficient(spark):
     assert (found[1].notices[0].first_line, found[1].n_notices) == (2, 1)
 
 
+def test_licence_notices_share_lines_with_other_text():
+    compared = Templates(TEMPLATES, THRESHOLD)
+    notice = "Copyright 2020 X. Licensed under the Apache License, Version 2.0."
+    assert compared.scan(notice) == [("Apache-2.0", 1.0, 0, 0)]
+    prose = "Some other words stand here. " * 50
+    assert compared.scan(f"\n{prose}{notice} {prose}Released under the MIT License. {prose}") == [
+        ("Apache-2.0", 1.0, 1, 1), ("MIT", 1.0, 1, 1)]
+
+
 def test_neighbouring_gnu_versions_are_told_apart():
     notice = ("This {2} is free software; you can redistribute it and/or modify it\nunder the terms of the GNU {0}General "
               "Public License as published by\nthe Free Software Foundation; either version {1} of the License, or\n(at your "
