@@ -150,7 +150,8 @@ def resolve_chains(links: DataFrame, checkpoint_every: int = 1,
     pointer doubling: each round every folio jumps to its pointer's pointer,
     so a chain of n links takes about log2(n) rounds of one join each. Each
     round's result is checkpointed to the shared checkpoint folder so the
-    lineage stays short and a lost executor costs one round at most.
+    lineage stays short and a lost executor costs one round at most. Folios
+    still unresolved after ``max_rounds``, as on a cycle, raise a ValueError.
     """
     work_dir(links.sparkSession)
     l = links.select(F.col("copy_folio_id").alias("node"),
@@ -180,6 +181,9 @@ def resolve_chains(links: DataFrame, checkpoint_every: int = 1,
         )
         if (i + 1) % checkpoint_every == 0:
             state = state.checkpoint(eager=True)
+    else:
+        if state.where(~F.col("done")).limit(1).count():
+            raise ValueError(f"copy links hold a cycle, or a chain too long for {max_rounds} rounds")
     rooted = state.select(
         F.col("node").alias("folio_id"),
         F.coalesce(F.col("anc"), F.col("node")).alias("root_folio_id"),

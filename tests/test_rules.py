@@ -333,3 +333,9 @@ def test_extended_lines_keep_their_checkin(spark):
     rows = redated_lines(lines, moves, F.lit(now).cast("timestamp_ntz")).orderBy("line_id").collect()
     assert [(r.line_id, r.checkin_date, r.checkout_date, r.qty) for r in rows] == [
         (1, None, out, 3), (2, dt.datetime(2025, 1, 7), out, 1)]
+
+
+def test_cycles_of_copy_links_are_an_error(spark):
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "source_folio_id long, copy_folio_id long")
+    with pytest.raises(ValueError, match="cycle"):
+        lifecycle.resolve_chains(links, max_rounds=3)
