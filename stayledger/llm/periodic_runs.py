@@ -44,12 +44,12 @@ def lyndon_groups(ranks: list[int]) -> tuple[list[int], list[int]]:
     n = len(ranks)
     size, group = [1] * n, list(ranks)
     before, after = list(range(-1, n)), list(range(1, n + 2))
-    members: list[list[int]] = [[] for _ in range(max(ranks, default=-1) + 1)]
+    top = max(ranks, default=-1) + 1  # an empty group above all others
+    members: list[list[int]] = [[] for _ in range(top + 1)]
     for i, rank in enumerate(ranks):
         members[rank].append(i)
-    below = list(range(-1, len(members)))
-    above = list(range(1, len(members) + 2))
-    now = len(members) - 1
+    below, above = list(range(-1, top)), list(range(1, top + 2))
+    now = top - 1
     while now >= 0:
         heads: dict[int, int] = {}
         added = 0

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.llm.byte_pairs import decode, encode, read_ranks
 from stayledger.llm.decontamination import find_items
 from stayledger.llm.fingerprints import as_text, hashes, likeness, winnow, with_next
 from stayledger.llm.licences import scan_licences
@@ -102,3 +105,16 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is of good quality, learnt from three quarters of the labels."""
     return _scores(spark, data_dir, quality_scores, 0.7)
+
+
+def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """How many tokens every document has, with digests of its ids and of the text decoded from them.
+
+    ``rank_file`` defaults to the English byte-level vocabulary in the folder ``TOKENIZER_DIR``.
+    """
+    ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokens = decode(encode(read(spark, data_dir, "documents"), ranks), ranks)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
