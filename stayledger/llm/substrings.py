@@ -18,6 +18,7 @@ window whose words also start earlier in the corpus.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import compress
 
@@ -199,7 +200,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return found_again.unionByName(_crowded_repeats(texts, crowded)) if len(crowded) else found_again
 
 
-def _cut(own: int):
+def _cut(own: int, layout: bool):
     """Drop the words of the spans that follow ``own`` columns of each row."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,7 +212,12 @@ def _cut(own: int):
                     keep[start:start + count] = False
                 totals.append(len(found))
                 removed.append(len(found) - int(keep.sum()))
-                kept.append(b" ".join(compress(found, keep) if removed[-1] else found).decode())
+                if layout:  # each word goes with the white space after it
+                    blank, *spaced = re.split(rb"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])|^(?=[^\x20\x09-\x0D])",
+                                              (text.as_py() or "").encode()) if removed[-1] else [b""]
+                    kept.append((blank + b"".join(compress(spaced, keep))).decode() if removed[-1] else text.as_py())
+                else:
+                    kept.append(b" ".join(compress(found, keep) if removed[-1] else found).decode())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:own], pa.array(totals, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.string())],
@@ -220,10 +226,12 @@ def _cut(own: int):
     return cut
 
 
-def remove_repeats(docs: DataFrame, keep_columns: list[str] | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep_columns: list[str] | None = None,
+                   layout: bool = False) -> DataFrame:
     """The columns ``keep_columns`` (all) of every row of ``docs``, with n_words, n_removed, kept_text.
 
-    ``kept_text`` holds the words left, joined by single spaces. "Earlier" means
+    ``kept_text`` holds the words left, joined by single spaces or, with ``layout``, with
+    the white space that follows each in the text. "Earlier" means
     a smaller doc_id, or an earlier place in the same document; windows are
     judged on the input, not on what is left. A NULL text has no words. Rows with
     a NULL doc_id stay whole. Rows that share a doc_id are one document: equal
@@ -240,4 +248,4 @@ def remove_repeats(docs: DataFrame, keep_columns: list[str] | None = None) -> Da
         *(T.StructField(f"c{i}", docs.schema[c].dataType) for i, c in enumerate(own)),
         T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
         T.StructField("kept_text", T.StringType())])
-    return joined.mapInArrow(_cut(len(own)), schema).toDF(*own, "n_words", "n_removed", "kept_text")
+    return joined.mapInArrow(_cut(len(own), layout), schema).toDF(*own, "n_words", "n_removed", "kept_text")
