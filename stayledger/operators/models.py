@@ -1,14 +1,15 @@
 """Cancellation risk: which reservations end cancelled, learned from closed folios.
 
 Features are built per folio with joins and partial aggregates only (lines,
-bookings, the guest's other stays), then a logistic regression from Spark ML
-is fitted on closed folios (``done`` or ``cancel``) and scores the open ones
-(``draft``, ``sent``, ``sale``). Training and scoring run on the executors;
-only the fitted coefficients come back to the driver.
-
-The guest's history excludes the folio itself, so a folio's own outcome never
-leaks into its features. ``invoice_status`` and ``hotel_policy`` are left out
-because they are set by the same checkout that closes a folio.
+bookings, the guest's earlier stays), then a logistic regression from Spark ML
+is fitted on closed folios (``done`` or ``cancel``) and scores all others.
+Training and scoring run on the executors; only the fitted coefficients come
+back to the driver.
+
+Features hold only what is known before a stay begins. The guest's history
+counts stays that were over before the day of check-in. ``invoice_status`` and
+``hotel_policy`` are left out because they are set by the same checkout that
+closes a folio, and booking statuses because they copy the folio's state.
 """
 
 from __future__ import annotations
@@ -18,22 +19,51 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.stay import elapsed_seconds
 from stayledger.operators.stays import distinct_lines
 
 CLOSED = ("done", "cancel")
-OPEN = ("draft", "sent", "sale")
 NUMERIC = [
     "stay_hours", "lead_rooms", "room_lines", "service_lines", "log_line_total", "companions",
-    "bookings", "blank_bookings", "guest_other_folios", "guest_other_cancel_rate",
+    "bookings", "guest_past_stays", "guest_past_cancel_rate",
     "notes_len", "checkin_month", "checkin_dow", "guest_known",
 ]
 CATEGORICAL = ["hotel_key", "currency_key"]
 
 
+def _day(ts: str) -> Column:
+    return F.coalesce(F.to_date(ts), F.lit("1970-01-01").cast("date"))
+
+
+def guest_history(folio: DataFrame, partner: DataFrame) -> DataFrame:
+    """What is known of each guest on each day on which a stay of theirs begins.
+
+    Columns: partner_id, day, past_stays and past_cancels (closed stays that
+    ended on earlier days), known (the guest has a partner record). Stays are
+    summed by guest and day first, so a guest with very many stays still is a
+    row per day. Stays without a date count for no later one.
+    """
+    guests = folio.where(F.col("partner_id").isNotNull())
+    begun = guests.select("partner_id", _day("checkin_date").alias("day"),
+                          F.lit(0).alias("stays"), F.lit(0).alias("cancels"))
+    over = guests.where(F.col("state").isin(*CLOSED) & F.col("checkin_date").isNotNull()
+                        & F.col("checkout_date").isNotNull()).select(
+        "partner_id",
+        F.date_add(F.to_date(F.greatest("checkin_date", "checkout_date")), 1).alias("day"),
+        F.lit(1).alias("stays"), (F.col("state") == "cancel").cast("int").alias("cancels"))
+    by_day = begun.unionByName(over).groupBy("partner_id", "day").agg(
+        F.sum("stays").alias("stays"), F.sum("cancels").alias("cancels"))
+    so_far = Window.partitionBy("partner_id").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    known = partner.select("partner_id").distinct().withColumn("known", F.lit(1.0))
+    return by_day.select(
+        "partner_id", "day", F.sum("stays").over(so_far).alias("past_stays"),
+        F.sum("cancels").over(so_far).alias("past_cancels")).join(known, "partner_id", "left")
+
+
 def folio_features(folio: DataFrame, folio_line: DataFrame, booking: DataFrame,
                    partner: DataFrame) -> DataFrame:
     """One row per folio: ``folio_id, state, label`` and the model's feature columns."""
@@ -44,17 +74,11 @@ def folio_features(folio: DataFrame, folio_line: DataFrame, booking: DataFrame,
             "lead_rooms"),
         F.sum(F.col("qty") * F.col("price_unit")).cast("double").alias("line_total"))
     bk = booking.where(F.col("folio_id").isNotNull()).groupBy("folio_id").agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.count_if(F.col("status").isNull()).alias("blank_bookings"))
-    guest = folio.where(F.col("partner_id").isNotNull()).groupBy("partner_id").agg(
-        F.count(F.lit(1)).alias("g_folios"),
-        F.count_if(F.col("state") == "cancel").alias("g_cancels"))
-    known = partner.select("partner_id").withColumn("_known", F.lit(1.0))
-    f = (folio.join(lines, "folio_id", "left").join(bk, "folio_id", "left")
-         .join(guest, "partner_id", "left").join(known, "partner_id", "left"))
-    own_cancel = F.when(F.col("state") == "cancel", 1).otherwise(0)
-    others = F.coalesce(F.col("g_folios"), F.lit(1)) - 1
-    other_cancels = F.coalesce(F.col("g_cancels"), F.lit(0)) - own_cancel
+        F.count(F.lit(1)).alias("bookings"))
+    f = (folio.withColumn("day", _day("checkin_date"))
+         .join(lines, "folio_id", "left").join(bk, "folio_id", "left")
+         .join(guest_history(folio, partner), ["partner_id", "day"], "left"))
+    past = F.coalesce("past_stays", F.lit(0))
     hours = elapsed_seconds(F.col("checkin_date"), F.col("checkout_date")) / 3600.0
     return f.select(
         "folio_id", "state", "hotel_id", "partner_id",
@@ -68,14 +92,13 @@ def folio_features(folio: DataFrame, folio_line: DataFrame, booking: DataFrame,
         F.coalesce(F.size(F.array_distinct("companion_ids")), F.lit(0)).cast("double").alias(
             "companions"),
         F.coalesce("bookings", F.lit(0)).cast("double").alias("bookings"),
-        F.coalesce("blank_bookings", F.lit(0)).cast("double").alias("blank_bookings"),
-        others.cast("double").alias("guest_other_folios"),
-        F.when(others > 0, other_cancels / others).otherwise(F.lit(0.0)).cast("double").alias(
-            "guest_other_cancel_rate"),
+        past.cast("double").alias("guest_past_stays"),
+        F.when(past > 0, F.col("past_cancels") / past).otherwise(F.lit(0.0)).cast("double").alias(
+            "guest_past_cancel_rate"),
         F.coalesce(F.length("notes"), F.lit(0)).cast("double").alias("notes_len"),
         F.coalesce(F.month("checkin_date"), F.lit(0)).cast("double").alias("checkin_month"),
         F.coalesce(F.dayofweek("checkin_date"), F.lit(0)).cast("double").alias("checkin_dow"),
-        F.coalesce("_known", F.lit(0.0)).alias("guest_known"),
+        F.coalesce("known", F.lit(0.0)).alias("guest_known"),
         F.coalesce(F.col("hotel_id").cast("string"), F.lit("none")).alias("hotel_key"),
         F.coalesce(F.col("currency"), F.lit("none")).alias("currency_key"),
     )
@@ -117,8 +140,8 @@ def area_under_roc(model, test: DataFrame) -> float:
 
 
 def score_open(model, features: DataFrame) -> DataFrame:
-    """Risk of cancellation of every open folio, with a band for the front desk."""
-    scored = model.transform(features.where(F.col("state").isin(*OPEN)))
+    """Risk of cancellation of every folio that is not closed, with a band for the front desk."""
+    scored = model.transform(features.where(~F.coalesce(F.col("state").isin(*CLOSED), F.lit(False))))
     risk = vector_to_array(F.col("probability"))[1]
     return scored.select(
         "folio_id", "state", "hotel_id", "partner_id", risk.alias("risk"),

@@ -22,12 +22,12 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str,
     t = Tables(spark, data_dir)
     run = run_dir or new_run_dir(spark, "cancellation_risk_model")
     feats = ops.folio_features(t.folio, t.folio_line, t.booking, t.partner)
-    closed = feats.where(F.col("state").isin(*ops.CLOSED))
+    write_snapshot(feats, run, "features")
+    features = read_snapshot(spark, run, "features")
     # The encoders learn only category lists (hotels, currencies), never labels,
     # so they are fitted once on every closed folio and shared by both fits.
-    enc = ops.encoder().fit(closed)
-    write_snapshot(enc.transform(feats), run, "features")
-    encoded = read_snapshot(spark, run, "features")
+    enc = ops.encoder().fit(features.where(F.col("state").isin(*ops.CLOSED)))
+    encoded = enc.transform(features)
     train, test = ops.held_out(encoded)
     auc = ops.area_under_roc(ops.classifier().fit(train), test)
     # The published model learns from every closed folio; the split above

@@ -7,6 +7,7 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -15,8 +16,9 @@ from stayledger.operators import billing, models, reports
 from stayledger.plans import availability as availability_jobs
 from stayledger.plans import billing as billing_jobs
 from stayledger.plans import runs
-from stayledger.sources.csv_files import MISENCODED, load_menu, load_rooms
-from stayledger.sources.tables import read_table
+from stayledger.plans.imports import catalog_import
+from stayledger.sources.csv_files import CORRUPT, HOTEL_ROOM_SCHEMA, MISENCODED, load_menu, load_rooms
+from stayledger.sources.tables import Tables, read_table
 
 
 def _write(path: str, text: str) -> str:
@@ -169,6 +171,41 @@ def read_schema(name):
     return SCHEMAS[name]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_hotel_exports_keep_texts_and_set_records_aside(spark, line_end):
+    folder = tempfile.mkdtemp(prefix="hotel-export-")
+    # Made-up names with everything that a quoted value may hold.
+    odd = [' two  blanks ', 'Suite "Mar", 2', 'line\nbreak', 'line\r\nbreak', 'back\\slash\\', '"', ',', "0101"]
+    columns = [c for c in HOTEL_ROOM_SCHEMA.fieldNames() if c != CORRUPT]
+
+    def line(**values):
+        return ",".join('"' + values.get(c, "").replace('"', '""') + '"' for c in columns)
+
+    rooms = [",".join(f'"{c}"' for c in columns)]
+    rooms += [line(id=f"room_{i}", name=name, list_price="40000.0", capacity="2", active="True")
+              for i, name in enumerate(odd)]
+    rooms += [line(id="room_a", name="a", capacity="two")]
+    menu = ["id,pos_categ_id/id,available_in_pos,name,price,iscategid,categ_id/id",
+            ',pos_1,True,"SODA, 1 L  ",2000,False,type_1', ",pos_1,True,BREAD,500,False,type_2",
+            ",pos_1,True,,500,False,"]
+    paths = []
+    for name, lines in (("rooms", rooms), ("menu", menu)):
+        paths.append(f"{folder}/{name}.csv")
+        with open(paths[-1], "w", encoding="utf-8", newline="") as fh:
+            fh.write(line_end.join(lines) + line_end)
+    ids = spark.createDataFrame([("type_1", 1)], "external_id string, key long")
+    got = catalog_import(spark, *paths, ids, f"{folder}/run").collect()
+    by_id = {r.external_id: r for r in got if r.source == "room"}
+    assert [by_id[f"room_{i}"].name for i in range(len(odd))] == odd
+    assert all(by_id[f"room_{i}"].reject_reason is None for i in range(len(odd)))
+    assert sorted((r.name or "", r.reference_id or 0, r.reject_reason or "") for r in got if r.source == "menu") == [
+        ("", 0, ""), ("BREAD", 0, "unresolved id"), ("SODA, 1 L  ", 1, "")]
+    rejects = {r.reject_reason: r for r in spark.read.parquet(f"{folder}/run/rejects").collect()}
+    assert sorted(rejects) == ["unreadable record", "unresolved id"]
+    assert '"two"' in rejects["unreadable record"].raw_record
+    assert spark.read.parquet(f"{folder}/run/room").count() == len(odd)
+
+
 def test_model_learns_a_planted_signal(spark):
     # Made-up folios: guests with a history of cancelling cancel again.
     rnd = random.Random(7)
@@ -196,6 +233,27 @@ def test_model_learns_a_planted_signal(spark):
     assert scores.where((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
 
 
+def test_risk_ignores_booking_status_and_later_stays(spark, sf0001):
+    t = Tables(spark, sf0001)
+    feats = models.folio_features(t.folio, t.folio_line, t.booking, t.partner)
+    blank = t.booking.withColumn("status", F.lit(None).cast("string"))
+    open_state = F.when(F.col("state").isin(*models.CLOSED), F.col("state")).otherwise("sent")
+    other = models.folio_features(t.folio.withColumn("state", open_state), t.folio_line, blank, t.partner)
+    assert feats.count() == t.folio.count()
+    assert feats.drop("state").exceptAll(other.drop("state")).isEmpty()
+
+    day = dt.datetime(2024, 5, 1, 15)
+    # Made-up stays of one guest, by days after the first: the third begins before the second is over.
+    stays = [(1, 0, 2, "cancel"), (2, 5, 9, "done"), (3, 8, 10, "cancel"), (4, 20, 21, "sale"), (5, 30, None, None)]
+    folio = spark.createDataFrame(
+        [(i, 7, day + dt.timedelta(days=a), b and day + dt.timedelta(days=b), s) for i, a, b, s in stays],
+        "folio_id long, partner_id long, checkin_date timestamp_ntz, checkout_date timestamp_ntz, state string")
+    history = models.guest_history(folio, spark.createDataFrame([(7,), (7,)], "partner_id long"))
+    past = {(r.day - day.date()).days: (r.past_stays, r.past_cancels, r.known) for r in history.collect()}
+    assert [past[a] for _, a, _, _ in stays] == [
+        (0, 0, 1.0), (1, 1, 1.0), (1, 1, 1.0), (3, 2, 1.0), (3, 2, 1.0)]
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
