@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.stay import intervals_collide, is_live_booking
 from stayledger.operators.intervals import (
+    WEEK_SECONDS,
     chunk_of,
     colliding_pairs,
+    epoch_seconds,
+    next_in_order,
     running_max_before,
 )
 
@@ -121,6 +124,20 @@ def occupancy_by_night(room: DataFrame, booking: DataFrame, start_date: dt.date,
         (F.col("blocked") / F.col("rooms")).alias("occupancy_rate"))
 
 
+def with_block_start(stays: DataFrame) -> DataFrame:
+    """``stays`` (room_id, booking_id, check_in, check_out) and the start of the block each belongs to."""
+    chunked = stays.withColumn("_chunk", chunk_of("check_in"))
+    marked = running_max_before(chunked, ["room_id"], "check_in", "booking_id", "check_out",
+                                "_ended_before", chunk_col="_chunk")
+    opens = F.col("_ended_before").isNull() | (F.col("check_in") > F.col("_ended_before"))
+    marked = marked.withColumn("_open_at", F.when(opens, F.col("check_in")))
+    # Latest opening at or before each booking: a running max including itself,
+    # over the same (room, day) partitioning as the first scan.
+    return running_max_before(marked, ["room_id"], "check_in", "booking_id", "_open_at",
+                              "block_start", inclusive=True, chunk_col="_chunk").drop(
+        "_chunk", "_ended_before", "_open_at")
+
+
 def booking_blocks(booking: DataFrame) -> DataFrame:
     """Merge each room's live bookings into continuous occupied blocks.
 
@@ -131,20 +148,61 @@ def booking_blocks(booking: DataFrame) -> DataFrame:
     room.
     """
     live = live_bookings(booking).where(F.col("check_in") <= F.col("check_out")).select(
-        "room_id", "booking_id", "check_in", "check_out").withColumn(
-        "_chunk", chunk_of("check_in"))
-    marked = running_max_before(live, ["room_id"], "check_in", "booking_id", "check_out",
-                                "_ended_before", chunk_col="_chunk")
-    opens = F.col("_ended_before").isNull() | (F.col("check_in") > F.col("_ended_before"))
-    marked = marked.withColumn("_open_at", F.when(opens, F.col("check_in")))
-    # Latest opening at or before each booking: a running max including itself,
-    # over the same (room, day) partitioning as the first scan.
-    m = running_max_before(marked, ["room_id"], "check_in", "booking_id", "_open_at",
-                           "block_start", inclusive=True, chunk_col="_chunk")
+        "room_id", "booking_id", "check_in", "check_out")
+    m = with_block_start(live)
     return m.groupBy("room_id", "block_start").agg(
         F.max("check_out").alias("block_end"), F.count(F.lit(1)).alias("bookings"))
 
 
+def free_gaps(room: DataFrame, booking: DataFrame) -> DataFrame:
+    """When each room is free: room_id, after and before, the instants between which nothing holds it.
+
+    NULL means without limit, so a room that is never booked has one row of NULLs.
+    """
+    live = live_bookings(booking).select("room_id", "booking_id", "check_in", "check_out", "status")
+    # A booking that ends before it starts blocks its two dates only.
+    turned = F.col("check_in") > F.col("check_out")
+    points = live.where(turned).withColumn("at", F.explode(F.array("check_in", "check_out"))).select(
+        "room_id", "booking_id", F.col("at").alias("check_in"), F.col("at").alias("check_out"), "status")
+    blocks = booking_blocks(live.where(~turned).unionByName(points))
+    later = next_in_order(blocks, ["room_id"], "block_start", "bookings").select(
+        "room_id", F.col("block_end").alias("after"), F.col("next_block_start").alias("before"))
+    rooms = room.select("room_id").distinct()
+    first = rooms.join(blocks.groupBy("room_id").agg(F.min("block_start").alias("before")), "room_id", "left")
+    return later.join(rooms, "room_id", "left_semi").unionByName(
+        first.withColumn("after", F.lit(None).cast("timestamp_ntz")))
+
+
+def _week(at: Column) -> Column:
+    return F.floor(epoch_seconds(at) / WEEK_SECONDS)
+
+
+def free_rooms(room: DataFrame, booking: DataFrame, stays: DataFrame) -> DataFrame:
+    """Every requested stay with each room of its hotel that is free for all of it.
+
+    ``stays``: hotel_id, check_in, check_out and any other columns, which are kept
+    (except free_room_id and free_capacity, which are added). Stays without a hotel
+    or a date, or that end before they start, get no rooms. Each gap between bookings
+    is listed under the weeks it covers, and a stay is looked up in the week of its
+    check-in, so that only rooms free at that time are compared.
+    """
+    asked = stays.where((F.col("check_in") <= F.col("check_out")) & F.col("hotel_id").isNotNull())
+    span = asked.agg(F.min(_week(F.col("check_in"))), F.max(_week(F.col("check_in")))).first()
+    first, last = (F.lit(w if w is not None else 0).cast("long") for w in span)
+    opens = F.greatest(_week(F.col("after")), first)
+    closes = F.least(_week(F.col("before")), last)
+    hotels = room.where(F.col("hotel_id").isNotNull()).select(
+        F.col("room_id").alias("free_room_id"), F.col("hotel_id").alias("_hotel"),
+        F.col("capacity").alias("free_capacity"))
+    gaps = free_gaps(room, booking).where(opens <= closes).withColumn(
+        "_week", F.explode(F.sequence(opens, closes))).join(hotels, F.col("room_id") == F.col("free_room_id"))
+    gaps = gaps.select("free_room_id", "free_capacity", "_hotel", "_week", "after", "before")
+    fits = ((F.col("after").isNull() | (F.col("check_in") > F.col("after")))
+            & (F.col("before").isNull() | (F.col("check_out") < F.col("before"))))
+    return asked.join(gaps, (F.col("hotel_id") == F.col("_hotel")) & (_week(F.col("check_in")) == F.col("_week"))
+                      & fits).select(*stays.columns, "free_room_id", "free_capacity")
+
+
 def extension_requests(folio: DataFrame, folio_line: DataFrame, room: DataFrame,
                        ids: DataFrame) -> DataFrame:
     """The extra night of each folio in ``ids`` and the rooms its room lines sell."""
@@ -180,6 +238,8 @@ __all__ = [
     "booking_conflicts",
     "double_booked_pairs",
     "extension_conflicts",
+    "free_gaps",
+    "free_rooms",
     "live_bookings",
     "occupancy_by_night",
 ]

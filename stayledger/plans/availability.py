@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.operators import availability as ops
+from stayledger.operators import rebooking
 from stayledger.plans.common import collide_sql
+from stayledger.session import new_run_dir
+from stayledger.sources.snapshots import read_snapshot, write_snapshot
 from stayledger.sources.tables import Tables
 
 # Default stay searched by available_rooms: a week in June 2025, whole chain.
@@ -143,3 +146,37 @@ WHERE b.{_LIVE.replace(' AND ', ' AND b.')}
   AND (b.folio_id IS NULL OR b.folio_id <> req.folio_id)
   AND {collide_sql('req.s', 'req.e', 'b.check_in', 'b.check_out')}
 """
+
+
+def rebook_double_bookings(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Move bookings that collide with others to free rooms of their hotel; list every live booking's outcome.
+
+    ``outcome`` is ``kept``, ``moved`` (to ``new_room_id``) or ``unplaced``. Bookings
+    that end before they start are not considered, those without a room are kept, and
+    of rows with one booking_id the smallest counts. Writes ``booking``, the table with
+    the new rooms (NULL for unplaced ones), and ``unplaced`` for the front desk.
+    """
+    t = Tables(spark, data_dir)
+    run = run_dir or new_run_dir(spark, "rebook_double_bookings")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        write_snapshot(df, run, name)
+        return read_snapshot(spark, run, name)
+
+    stays = ops.live_bookings(t.booking).where("check_in <= check_out")
+    live = save(stays.groupBy("booking_id").agg(F.min(F.struct(
+        "room_id", "folio_id", "check_in", "check_out", "status")).alias("b")).select("booking_id", "b.*"), "live")
+    room = t.room.groupBy("room_id").agg(F.min(F.struct("hotel_id", "capacity")).alias("r")).select("room_id", "r.*")
+    housed = live.where("room_id is not null")
+    kept = save(rebooking.kept_bookings(housed), "kept")
+    moved = rebooking.place(housed, kept, room, save)
+    places = kept.select("booking_id", F.lit("kept").alias("outcome"), F.col("room_id").alias("new_room_id")).unionByName(
+        moved.select("booking_id", F.lit("moved").alias("outcome"), F.col("room_id").alias("new_room_id")))
+    outcome = F.coalesce("outcome", F.when(F.col("room_id").isNull(), "kept").otherwise("unplaced"))
+    result = save(live.join(places, "booking_id", "left").withColumn("outcome", outcome), "outcomes")
+    changed = result.where("outcome <> 'kept'").select("booking_id", "outcome", "new_room_id")
+    write_snapshot(t.booking.join(changed, "booking_id", "left").withColumn(
+        "room_id", F.when(F.col("outcome").isNull(), F.col("room_id")).otherwise(F.col("new_room_id"))).select(
+        *t.booking.columns), run, "booking")
+    write_snapshot(result.where("outcome = 'unplaced'").drop("outcome", "new_room_id", "status"), run, "unplaced")
+    return result.select("booking_id", "room_id", "outcome", "new_room_id")
