@@ -6,7 +6,7 @@
   functions of the state, so blocks of text are composed side by side first, then
   each block is replayed from its true first state.
 * Each distinct piece is merged once: the neighbouring parts of lowest rank
-  first. Results are kept for the pieces to come.
+  first, in all new pieces side by side. Results are kept for the pieces to come.
 * Every token keeps the byte at which it ends, so any span of tokens can be decoded
   and found in its text.
 """
@@ -29,9 +29,11 @@ from stayledger.llm import words
 
 #: Pieces whose ids a worker remembers before it starts afresh.
 CACHED = 400_000
-#: Bytes of a piece up to which its pairs are looked through rather than put on a heap.
+#: Bytes of a piece up to which it is merged beside others rather than with a heap of its own.
 SHORT = 48
 _BLOCK = 64
+_CHUNK_BYTES = 4 << 20  # of texts cut at once
+_NO_PAIR = np.iinfo(np.int64).max
 
 # Classes of code points. White space counts by what follows it.
 _LETTER, _DIGIT, _SIGN, _SHORT, _LONG, _SPACES, _LAST, _PREFIX = range(8)
@@ -126,27 +128,85 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)}
 
 
-def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> tuple[list[int], list[int]]:
-    """The ids and ends of a piece's tokens; of equal ranks the leftmost pair merges first."""
-    if piece in ranks:
-        return [ranks[piece]], [len(piece)]
-    ends = (_merge_short if len(piece) <= SHORT else _merge_long)(piece, ranks)
-    return [ranks[piece[a:b]] for a, b in zip([0, *ends[:-1]], ends, strict=True)], ends
+def pair_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of tokens that together are a token, as sorted keys, and the rank of that token."""
+    pairs = {}
+    for token, rank in ranks.items():
+        for i in range(1, len(token)):
+            left, right = ranks.get(token[:i]), ranks.get(token[i:])
+            if left is not None and right is not None:
+                pairs[left << 32 | right] = rank
+    keys = np.array(sorted(pairs), np.int64)
+    return np.append(keys, _NO_PAIR), np.array([*map(pairs.get, keys.tolist()), _NO_PAIR], np.int64)
 
 
-def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ends of the tokens, looking through all pairs for each merge."""
-    none, get = len(ranks), ranks.get
-    edges = list(range(len(piece) + 1))
-    pairs = [get(piece[i:i + 2], none) for i in edges[:-2]]
-    while pairs and (least := min(pairs)) < none:
-        i = pairs.index(least)
-        del edges[i + 1], pairs[i]
-        if i < len(pairs):
-            pairs[i] = get(piece[edges[i]:edges[i + 2]], none)
-        if i:
-            pairs[i - 1] = get(piece[edges[i - 1]:edges[i + 1]], none)
-    return edges[1:]
+def merge_pairs(pieces: list[bytes], ranks: dict[bytes, int],
+                pairs: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids and ends of all pieces' tokens, and each piece's number of tokens.
+
+    Of equal ranks the leftmost pair merges first. Pieces of up to ``SHORT`` bytes are
+    merged side by side, one pair of each at a time.
+    """
+    short, number, ids, ends = [], [], [], []
+    for i, piece in enumerate(pieces):
+        if piece in ranks:
+            stops = [len(piece)]
+        elif len(piece) <= SHORT:
+            short.append(i)
+            continue
+        else:
+            stops = _merge_long(piece, ranks)
+        number += [i] * len(stops)
+        ids += [ranks[piece[a:b]] for a, b in zip([0, *stops[:-1]], stops, strict=True)]
+        ends += stops
+    found = [tuple(np.array(x, np.int64) for x in (number, ids, ends))]
+    if short:
+        found += _merge_short(np.array(short), [pieces[i] for i in short], ranks, pairs)
+    number, ids, ends = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(number, kind="stable")
+    return ids[order], ends[order], np.bincount(number, minlength=len(pieces))
+
+
+def _merge_short(number: np.ndarray, pieces: list[bytes], ranks: dict[bytes, int],
+                 pairs: tuple[np.ndarray, np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(piece number, id, end) of tokens, by rounds of one merge in every piece that has any left."""
+    keys, merged = pairs
+
+    def rank(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = left << 32 | right
+        at = np.searchsorted(keys, key)
+        return np.where(keys[at] == key, merged[at], _NO_PAIR)
+
+    single = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
+    size = np.array([len(piece) for piece in pieces])
+    tokens = single[np.frombuffer(b"".join(pieces), np.uint8)]
+    ends = _spread(np.ones(len(size), np.int64), size)
+    first = np.cumsum(size) - size
+    best = np.append(rank(tokens[:-1], tokens[1:]), _NO_PAIR)
+    best[first[1:] - 1] = _NO_PAIR  # the last token of a piece has no partner
+    found = []
+    while len(size):
+        least = np.minimum.reduceat(best, first)
+        done = least == _NO_PAIR
+        if done.any():
+            out = np.repeat(done, size)
+            found.append((np.repeat(number[done], size[done]), tokens[out], ends[out]))
+            tokens, ends, best = tokens[~out], ends[~out], best[~out]
+            size, number, least = size[~done], number[~done], least[~done]
+            first = np.cumsum(size) - size
+        same = np.flatnonzero(best == np.repeat(least, size))
+        at = same[np.searchsorted(same, first)]  # the leftmost of each piece
+        tokens[at], ends[at] = least, ends[at + 1]
+        last = at + 2 == first + size
+        best[at] = np.where(last, _NO_PAIR, rank(tokens[at], tokens[np.where(last, at, at + 2)]))
+        behind = at[at > first]
+        best[behind - 1] = rank(tokens[behind - 1], tokens[behind])
+        left = np.ones(len(tokens), bool)
+        left[at + 1] = False
+        tokens, ends, best = tokens[left], ends[left], best[left]
+        size = size - 1
+        first = np.cumsum(size) - size
+    return found
 
 
 def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -180,42 +240,40 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     as an empty text and has no tokens. Other columns are ignored; repeated rows
     or ids stay as they are.
     """
-    table = docs.sparkSession.sparkContext.broadcast(ranks)
+    table = docs.sparkSession.sparkContext.broadcast((ranks, pair_table(ranks)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, tuple[list[int], list[int]]] = {}
+        known: dict[bytes, int] = {}  # the number of each piece whose tokens are kept
+        ids = places = sizes = np.zeros(0, np.int64)
         for batch in batches:
-            for row, data, offsets in words.text_chunks(batch.column(1)):
+            for row, data, offsets in words.text_chunks(batch.column(1), _CHUNK_BYTES):
                 letters = data.tobytes()
                 points = np.frombuffer(letters.decode().encode("utf-32-le"), np.uint32)
-                places = np.flatnonzero((data & 0xC0) != 0x80)
+                letter = np.flatnonzero((data & 0xC0) != 0x80)
                 first = np.zeros(len(data) + 1, bool)
                 first[offsets] = True
-                starts = places[piece_starts(points, first[places])] if len(data) else places
+                starts = letter[piece_starts(points, first[letter])] if len(data) else letter
                 ends = np.append(starts[1:], len(data))[:len(starts)]
                 _, sample, kind = np.unique(
                     words.hash_words(data, starts, ends), return_index=True, return_inverse=True)
                 if len(known) > CACHED:
                     known.clear()
-                ids, places, sizes = [], [], []
-                for a, b in zip(starts[sample].tolist(), ends[sample].tolist(), strict=True):
-                    piece = letters[a:b]
-                    tokens = known.get(piece)
-                    if tokens is None:
-                        tokens = known[piece] = merge_pairs(piece, table.value)
-                    ids += tokens[0]
-                    places += tokens[1]
-                    sizes.append(len(tokens[0]))
-                sizes = np.array(sizes, np.int64)
+                    ids = places = sizes = np.zeros(0, np.int64)
+                pieces = [letters[a:b] for a, b in zip(starts[sample].tolist(), ends[sample].tolist(), strict=True)]
+                new = [piece for piece in pieces if piece not in known]
+                known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+                ids, places, sizes = (np.append(*x) for x in zip(
+                    (ids, places, sizes), merge_pairs(new, *table.value), strict=True))
+                kind = np.array([known[piece] for piece in pieces], np.int64)[kind]
                 lengths = sizes[kind]
                 tokens = _spread((np.cumsum(sizes) - sizes)[kind], lengths)
                 # The piece of each token, then its text, turns ends into bytes of the text.
                 text = np.repeat(offsets[:-1], np.diff(np.searchsorted(starts, offsets)))
-                stops = np.array(places, np.int64)[tokens] + np.repeat(starts - text, lengths)
+                stops = places[tokens] + np.repeat(starts - text, lengths)
                 lists = np.append(0, np.cumsum(lengths))[np.searchsorted(starts, offsets)].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, len(offsets) - 1),
-                    pa.ListArray.from_arrays(lists, pa.array(np.array(ids, np.int32)[tokens])),
+                    pa.ListArray.from_arrays(lists, pa.array(ids[tokens].astype(np.int32))),
                     pa.ListArray.from_arrays(lists, pa.array(stops.astype(np.int32))),
                 ], ["doc_id", "ids", "ends"])
 

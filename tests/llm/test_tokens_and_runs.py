@@ -8,7 +8,7 @@ import random
 import pytest
 import tiktoken
 
-from stayledger.llm.byte_pairs import decode, encode, merge_pairs, read_ranks
+from stayledger.llm.byte_pairs import decode, encode, merge_pairs, pair_table, read_ranks
 from stayledger.llm.periodic_runs import periodic_runs
 
 #: How the vocabulary's texts are cut before pairs are merged.
@@ -42,9 +42,10 @@ def test_tokens_match_the_library_and_decode_to_the_text(spark, ranks):
 def test_long_and_short_pieces_merge_alike(ranks, monkeypatch):
     rng = random.Random(2)
     pieces = ["".join(rng.choices("abcdeinorst", k=rng.randint(2, 45))).encode() for _ in range(500)]
-    short = [merge_pairs(p, ranks) for p in pieces]
+    pairs = pair_table(ranks)
+    short = [x.tolist() for x in merge_pairs(pieces, ranks, pairs)]
     monkeypatch.setattr("stayledger.llm.byte_pairs.SHORT", 0)
-    assert short == [merge_pairs(p, ranks) for p in pieces]
+    assert short == [x.tolist() for x in merge_pairs(pieces, ranks, pairs)]
 
 
 def _runs(items: list[str]) -> list[tuple[int, int, int]]:
