@@ -32,7 +32,7 @@ CACHED = 400_000
 #: Bytes of a piece up to which it is merged beside others rather than with a heap of its own.
 SHORT = 48
 _BLOCK = 64
-_CHUNK_BYTES = 4 << 20  # of texts cut at once
+_CHUNK_BYTES = 1 << 20  # of texts cut at once
 _NO_PAIR = np.iinfo(np.int64).max
 
 # Classes of code points. White space counts by what follows it.
@@ -73,12 +73,13 @@ def _code_point_classes() -> np.ndarray:
     An encoding that matches one property keeps exactly the code points that have it.
     """
     table = np.full(0x110000, _SIGN, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    every = np.delete(np.arange(0x110000, dtype="<u4"), slice(0xD800, 0xE000))
     single = {bytes([i]): i for i in range(256)}
     for kind, having in ((_LETTER, r"\p{L}+"), (_DIGIT, r"\p{N}+"), (_SPACES, r"\s+")):
         matched = tiktoken.Encoding(having, pat_str=having, mergeable_ranks=single, special_tokens={})
-        kept = matched.decode_bytes(matched.encode_ordinary(every)).decode()
-        table[np.frombuffer(kept.encode("utf-32-le"), np.uint32)] = kind
+        for some in np.array_split(every, 100):  # to hold few tokens at a time
+            kept = matched.decode_bytes(matched.encode_ordinary(some.tobytes().decode("utf-32-le"))).decode()
+            table[np.frombuffer(kept.encode("utf-32-le"), np.uint32)] = kind
     return table
 
 
@@ -104,9 +105,9 @@ def piece_starts(points: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Indexes of the code points at which a piece starts."""
     n = len(points)
     rows = -(-n // _BLOCK)
-    kinds = np.full(rows * _BLOCK, _PADDING, np.intp)
+    kinds = np.full(rows * _BLOCK, _PADDING, np.uint8)
     kinds[:n] = _classes(points, first)
-    columns = np.ascontiguousarray(kinds.reshape(rows, _BLOCK).T) * 8
+    columns = np.ascontiguousarray(kinds.reshape(rows, _BLOCK).T) * np.uint8(8)
     whole = np.tile(np.arange(8, dtype=np.uint8), (rows, 1))
     for column in columns:  # each block as one function of its first state
         whole = _STEP[column[:, None] + whole]
